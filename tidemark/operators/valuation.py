@@ -99,7 +99,9 @@ def scenario_values(caps: DataFrame, future_supply: Column, ten_year_yield: Colu
     table = scenario_table(spark).join(caps, "benchmark", "left")
     future_price = safe_div(F.col("cap"), future_supply)
     discount = F.pow(F.lit(1.0) + ten_year_yield / F.lit(100.0), F.lit(float(DISCOUNT_YEARS)))
-    return table.select(
+    bench_order = F.array_position(F.array(*[F.lit(b) for b, *_ in SCENARIOS]), F.col("benchmark"))
+    scen_order = F.array_position(F.array(*[F.lit(s) for s in SCENARIO_NAMES]), F.col("scenario"))
+    return table.orderBy(bench_order, scen_order).select(
         "benchmark",
         "scenario",
         "probability",

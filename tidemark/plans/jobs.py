@@ -392,3 +392,55 @@ def epoch_change(spark: SparkSession, root: str) -> DataFrame:
 def epoch_change_history(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return epochs.epoch_change_history(f.long, f.canonical)
+
+
+# ------------------------------------------------------------------ valuation and reports
+
+
+def valuation_targets(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    return reports.valuation_targets_all(Feeds(spark, root), as_of)
+
+
+def scenario_values(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    return reports.scenarios(Feeds(spark, root), as_of)
+
+
+def network_summary_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    df = reports.network_summary(Feeds(spark, root), as_of)
+    return reports.publish(spark, df, "network_summary", as_of)
+
+
+def headline_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    return reports.headline_metrics(reports.network_summary(Feeds(spark, root), as_of))
+
+
+def performance_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    return reports.publish(spark, reports.performance(Feeds(spark, root), as_of), "performance", as_of)
+
+
+def fundamentals_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    return reports.publish(spark, reports.fundamentals(Feeds(spark, root), as_of), "fundamentals", as_of)
+
+
+def valuation_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    return reports.publish(spark, reports.valuation_table(Feeds(spark, root), as_of), "valuation", as_of)
+
+
+def model_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    from tidemark.plans import reports
+
+    return reports.publish(spark, reports.model_table(Feeds(spark, root), as_of), "model", as_of)
