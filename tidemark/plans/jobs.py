@@ -444,3 +444,47 @@ def model_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFram
     from tidemark.plans import reports
 
     return reports.publish(spark, reports.model_table(Feeds(spark, root), as_of), "model", as_of)
+
+
+# ------------------------------------------------------------------ streaming maintenance
+
+
+def _stream_job(spark: SparkSession, root: str, feed: str, name: str, start, read) -> DataFrame:
+    from tidemark.sources.feeds import table_path
+    from tidemark.streaming import upserts
+
+    table, checkpoint = upserts.run_folders(fresh_dir(spark, name))
+    start(spark, table_path(root, feed), table, checkpoint)
+    return read(spark, table)
+
+
+def onchain_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """On-chain table maintained from the feed read as a stream."""
+    from tidemark.streaming import upserts
+
+    return _stream_job(spark, root, "onchain_daily", "onchain-stream",
+                       upserts.start_onchain_upsert, upserts.read_onchain_table)
+
+
+def price_bars_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest bar per (ticker, venue, date) maintained from the vendor stream."""
+    from tidemark.streaming import upserts
+
+    return _stream_job(spark, root, "price_bars", "price-bars-stream",
+                       upserts.start_price_bars_upsert, upserts.read_price_bars_table)
+
+
+def sentiment_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily market-mood table maintained from the API response stream."""
+    from tidemark.streaming import upserts
+
+    return _stream_job(spark, root, "sentiment_responses", "sentiment-stream",
+                       upserts.start_sentiment_daily, upserts.read_sentiment_table)
+
+
+def blocks_stream_difficulty(spark: SparkSession, root: str) -> DataFrame:
+    """Latest retarget and its change per asset from block headers read as a stream."""
+    from tidemark.streaming import upserts
+
+    return _stream_job(spark, root, "blocks", "blocks-stream",
+                       upserts.start_blocks_landing, upserts.read_blocks_difficulty)
