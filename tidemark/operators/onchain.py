@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_div
-from tidemark.operators.rolling import rolling_mean_col, rolling_median_col
+from tidemark.operators.windows import with_rolling_medians, with_window_means
 
 KEYS = ["asset"]
 
@@ -33,19 +33,19 @@ def realized_value(dense: DataFrame) -> DataFrame:
     )
 
 
-def nvt_columns() -> list[Column]:
-    m730 = rolling_median_col("NVTAdj", 730, KEYS)
-    m365 = rolling_median_col("NVTAdj90", 365, KEYS)
-    volume, supply = F.col("TxTfrValAdjUSD"), F.col("SplyCur")
-    nvt_price = safe_div(m730 * volume, supply)
-    return [
-        nvt_price.alias("nvt_price"),
-        safe_div(m365 * volume, supply).alias("nvt_price_adj"),
-    ]
-
-
 def nvt_price(dense: DataFrame) -> DataFrame:
-    step = dense.select("asset", "date", "PriceUSD", *nvt_columns())
+    """NVT fair price from the 730-row median of NVTAdj, the adjusted form from the
+    365-row median of NVTAdj90, and the price multiple."""
+    inputs = dense.select("asset", "date", "PriceUSD", "TxTfrValAdjUSD", "SplyCur", "NVTAdj", "NVTAdj90")
+    med = with_rolling_medians(inputs, KEYS, [("NVTAdj", 730, "_m730"), ("NVTAdj90", 365, "_m365")])
+    volume, supply = F.col("TxTfrValAdjUSD"), F.col("SplyCur")
+    step = med.select(
+        "asset",
+        "date",
+        "PriceUSD",
+        safe_div(F.col("_m730") * volume, supply).alias("nvt_price"),
+        safe_div(F.col("_m365") * volume, supply).alias("nvt_price_adj"),
+    )
     return step.select(
         "asset",
         "date",
@@ -59,11 +59,8 @@ PRICE_TREND_WINDOWS = (7, 50, 100, 200, 1400)
 
 
 def price_trend(dense: DataFrame) -> DataFrame:
-    step = dense.select(
-        "asset",
-        "date",
-        "PriceUSD",
-        *[rolling_mean_col("PriceUSD", n, KEYS).alias(f"ma_{n}") for n in PRICE_TREND_WINDOWS],
+    step = with_window_means(
+        dense.select("asset", "date", "PriceUSD"), KEYS, [("PriceUSD", n, f"ma_{n}") for n in PRICE_TREND_WINDOWS]
     )
     return step.select(
         "asset",
@@ -132,7 +129,7 @@ def stock_to_flow(dense: DataFrame) -> DataFrame:
     step = step.withColumn("model_value", model_value).withColumn(
         "model_price", safe_div(F.col("model_value"), F.col("supply"))
     )
-    step = step.withColumn("model_ma365", rolling_mean_col("model_price", 365, KEYS))
+    step = with_window_means(step, KEYS, [("model_price", 365, "model_ma365")])
     return step.select(
         "asset",
         "date",

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import full_window, stack_rows
+from tidemark.operators.windows import with_rolling_medians, with_window_extremes, with_window_means
 
 # Series and row windows of the standard moving averages.
 PRICE_MA_WINDOWS = (7, 50, 100, 200, 1400)
@@ -80,7 +81,10 @@ def moving_average(long_df: DataFrame, keys: list[str], spec=None) -> DataFrame:
     out = None
     for windows, names in groups.items():
         part = long_df.where(F.col("series").isin(names))
-        part = _windows_long(part, keys, windows, lambda n: rolling_mean_col("value", n, keys), "ma")
+        part = with_window_means(part, keys, [("value", n, f"_ma{n}") for n in windows])
+        items = [(n, [F.col(f"_ma{n}")]) for n in windows]
+        part = stack_rows(part, [*keys, "date"], "window", items, ["ma"])
+        part = part.select(*keys, F.col("window").cast("int").alias("window"), "date", "ma")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -90,18 +94,26 @@ def rolling_median(long_df: DataFrame, keys: list[str], spec=MEDIAN_WINDOWS, app
     out = None
     for series, n in spec:
         part = long_df.where(F.col("series") == series)
-        make = rolling_median_approx_col if approx else rolling_median_col
-        part = _windows_long(part, keys, (n,), lambda m: make("value", m, keys), "median")
+        if approx:
+            part = _windows_long(part, keys, (n,), lambda m: rolling_median_approx_col("value", m, keys), "median")
+        else:
+            part = with_rolling_medians(part, keys, [("value", n, "median")]).select(
+                *keys, F.lit(n).cast("int").alias("window"), "date", "median"
+            )
         out = part if out is None else out.unionByName(part)
     return out
 
 
 def high_low_52w(long_df: DataFrame, keys: list[str], days: int = 364) -> DataFrame:
-    """Min and max of non-null values dated within [date - 364 days, date]."""
-    w = Window.partitionBy(*keys).orderBy(F.unix_date("date")).rangeBetween(-days, 0)
-    return long_df.select(
-        *keys,
-        "date",
-        F.min("value").over(w).alias("low_52w"),
-        F.max("value").over(w).alias("high_52w"),
+    """Min and max of non-null values dated within [date - 364 days, date].
+
+    Series are on gap-free daily calendars, so the 365 calendar days are the
+    365 rows ending at the date, and the extremes come from a sparse table of
+    power-of-two blocks instead of a re-aggregated sliding frame.
+    """
+    n = days + 1
+    out = with_window_extremes(
+        long_df.select(*keys, "date", "value"), keys,
+        [("value", n, "low_52w", "min"), ("value", n, "high_52w", "max")],
     )
+    return out.select(*keys, "date", "low_52w", "high_52w")

@@ -17,6 +17,7 @@ from tidemark.functions import formatting
 from tidemark.functions.columns import safe_div
 from tidemark.operators import changes, epochs, mining, onchain, parity, risk, rolling, timeseries, valuation
 from tidemark.operators.valuation import value_at
+from tidemark.operators.windows import with_window_extremes
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
 from tidemark.session import fresh_dir
 from tidemark.sources.tables import write_csv_report
@@ -84,8 +85,10 @@ def series_stats_at(series_long: DataFrame, as_of: str) -> DataFrame:
     ``series_long`` holds (series, date, value) on gap-free calendars.
     """
     filled = changes.with_filled(series_long, SERIES_KEYS)
+    filled = with_window_extremes(
+        filled, SERIES_KEYS, [("value", 365, "low_52w", "min"), ("value", 365, "high_52w", "max")]
+    )
     w = changes.series_window(SERIES_KEYS)
-    hl = Window.partitionBy("series").orderBy(F.unix_date("date")).rangeBetween(-364, 0)
     stats_ = filled.select(
         "series",
         "date",
@@ -95,8 +98,8 @@ def series_stats_at(series_long: DataFrame, as_of: str) -> DataFrame:
         changes.ytd_change_col("value", w).alias("ytd_change"),
         changes.cagr_col("value", 2, w).alias("cagr_2y"),
         changes.cagr_col("value", 4, w).alias("cagr_4y"),
-        F.min("value").over(hl).alias("low_52w"),
-        F.max("value").over(hl).alias("high_52w"),
+        "low_52w",
+        "high_52w",
     ).where(F.col("date") == _date(as_of)).drop("date")
     price = value_at(series_long, SERIES_KEYS, ["value"], as_of)
     return price.join(stats_, "series", "left")
