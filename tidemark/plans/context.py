@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import epochs, timeseries
-from tidemark.session import checkpoint_root
+from tidemark.session import checkpoint_root, fresh_dir
 from tidemark.sources import feeds
 
 FLAGSHIP_ASSET = "kro"
@@ -84,6 +84,34 @@ class Feeds:
     def resampled(self) -> DataFrame:
         return timeseries.resample_daily(self.closes.select("ticker", "date", "close"))
 
+    def tickers_with_roles(self, roles: list[str] | None = None) -> list[str]:
+        """Catalogue tickers carrying the given roles (any role when None), as literals.
+
+        The catalogue's role list is a handful of rows; turning it into literal
+        tickers lets Catalyst push ``ticker IN (...)`` into the price scan, so a
+        report reads only its own instruments' bars.
+        """
+        cond = F.col("role").isNotNull() if roles is None else F.col("role").isin(roles)
+        return sorted({r[0] for r in self.instruments.where(cond).select("ticker").collect()})
+
+    def resampled_for(self, tickers: list[str]) -> DataFrame:
+        """Daily calendars of the given tickers' closes, reading only their bars."""
+        bars = feeds.clean_price_bars(self.raw("price_bars").where(F.col("ticker").isin(tickers)))
+        inst = self.instruments.where(F.col("ticker").isin(tickers))
+        closes = timeseries.daily_close(bars, inst)
+        return timeseries.resample_daily(closes.select("ticker", "date", "close"))
+
+    def materialize(self, df: DataFrame, name: str) -> DataFrame:
+        """Write an intermediate table to the shared checkpoint folder and read it back.
+
+        Used for small inputs that a report reads many times: the plan after it
+        stays short, it is computed once, and a lost executor re-reads the
+        written table instead of recomputing its lineage.
+        """
+        path = fresh_dir(self.spark, name)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def role_tickers(self, role: str | None = None) -> DataFrame:
         """Catalogue tickers carrying a role (any role when ``role`` is None)."""
         cond = F.col("role").isNotNull() if role is None else F.col("role") == role

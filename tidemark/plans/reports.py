@@ -178,38 +178,62 @@ def headline_metrics(summary: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ performance
 
 
+def _catalogue_slice(f: Feeds, roles: list[str]) -> dict[str, list[tuple[str, int]]]:
+    """role -> [(ticker, periods_per_year)] for a handful of roles (a bounded catalogue lookup)."""
+    rows = f.instruments.where(F.col("role").isin(roles)).select("role", "ticker", "periods_per_year").collect()
+    out: dict[str, list[tuple[str, int]]] = {}
+    for r in sorted(rows, key=lambda r: (r["role"], r["ticker"])):
+        out.setdefault(r["role"], []).append((r["ticker"], r["periods_per_year"]))
+    return out
+
+
 def performance(f: Feeds, as_of: str = AS_OF) -> DataFrame:
+    """Ten rows: the flagship's price series and nine benchmark closes at ``as_of``.
+
+    The ten series (and the risk-free yield) are resampled once, reading only
+    their own bars, and written to the shared folder; every statistic is then
+    computed from that small table.
+    """
     spark = f.spark
-    spec = spark.createDataFrame(
-        [(1, "flagship", 4)] + [(i + 2, role, years) for i, (role, years) in enumerate(PERFORMANCE_ROLES)],
-        "position int, role string, horizon_years int",
-    )
-    spec = spec.join(F.broadcast(f.instruments.select("role", F.col("ticker").alias("series"))), "role", "left")
-    flagship = f.role_tickers("flagship").select(F.col("ticker").alias("series"))
-    flag_name = flagship.select(F.min("series")).scalar()
+    roles = ["flagship", "risk_free_yield"] + [role for role, _ in PERFORMANCE_ROLES]
+    cat = _catalogue_slice(f, roles)
+    first = {role: items[0] for role, items in cat.items()}
+    flag_ticker, flag_ppy = first.get("flagship", ("KRO-USD", 365))
+    spec_rows = [(1, flag_ticker, 4)] + [
+        (i + 2, first[role][0] if role in first else None, years) for i, (role, years) in enumerate(PERFORMANCE_ROLES)
+    ]
+    spec = spark.createDataFrame(spec_rows, "position int, series string, horizon_years int")
+    bench = [t for _, t, _ in spec_rows[1:] if t]
+    rf_tickers = [t for t, _ in cat.get("risk_free_yield", [])]
+    ppy_rows = [(flag_ticker, flag_ppy)] + [first[r] for r, _ in PERFORMANCE_ROLES if r in first]
+    ppy = spark.createDataFrame(ppy_rows, "ticker string, periods_per_year int")
+
     kro = f.dense.where(F.col("asset") == FLAGSHIP_ASSET).select(
-        flag_name.alias("series"), "date", F.col("PriceUSD").alias("value")
+        F.lit(flag_ticker).alias("series"), "date", F.col("PriceUSD").alias("value")
+    )
+    closes_all = f.resampled_for(bench + rf_tickers).select(
+        F.col("ticker").alias("series"), "date", F.col("close").alias("value")
+    )
+    stored = f.materialize(kro.unionByName(closes_all), "performance-series")
+    series_long = stored.where(F.col("series").isin([flag_ticker, *bench]))
+    rf_rows = stored.where(F.col("series").isin(rf_tickers)).select(
+        F.col("series").alias("ticker"), "date", F.col("value").alias("close")
     )
-    others = f.resampled.join(
-        spec.where(F.col("position") > 1).select(F.col("series").alias("ticker")), "ticker", "left_semi"
-    ).select(F.col("ticker").alias("series"), "date", F.col("close").alias("value"))
-    series_long = kro.select("series", "date", "value").unionByName(others)
 
     at = series_stats_at(series_long, as_of)
     ep = epoch_stats(series_long, f.difficulty, FLAGSHIP_ASSET)
 
-    ppy = f.instruments.select(F.col("ticker"), "periods_per_year")
     closes = series_long.select(F.col("series").alias("ticker"), "date", F.col("value").alias("close"))
     rets = risk.daily_returns(closes, ppy)
     hstats = risk.horizon_stats(rets, ppy, years=(2, 4))
-    rf = risk.risk_free_rate(f.resampled, f.role_tickers("risk_free_yield"))
+    rf = risk.risk_free_rate(rf_rows, rf_rows.select("ticker").distinct())
     sharpe = risk.sharpe_ratio(hstats, rf).where(F.col("date") == _date(as_of)).select(
         F.col("ticker").alias("series"), "years", "sharpe"
     )
 
     usable = timeseries.complete_cases(closes, closes.select("ticker").distinct())
     corr = risk.benchmark_correlation(
-        usable, flagship.select(F.col("series").alias("ticker")), as_of, windows=(90,)
+        usable, spark.createDataFrame([(flag_ticker,)], "ticker string"), as_of, windows=(90,)
     ).select(F.col("ticker").alias("series"), F.col("corr").alias("corr_90d"))
 
     rows = (
@@ -257,9 +281,10 @@ def fundamentals(f: Feeds, as_of: str = AS_OF) -> DataFrame:
         *[rolling.rolling_mean_col(m, SMOOTHING_ROWS, ["asset"]).alias(f"{m}_ma7") for m in smoothed],
     )
     series_long = timeseries.to_long(wide, ["asset"], [*metrics, *[f"{m}_ma7" for m in smoothed]]).drop("asset")
+    series_long = f.materialize(series_long, "fundamentals-series")
     at = series_stats_at(series_long, as_of)
     ep = epoch_stats(series_long, f.difficulty, FLAGSHIP_ASSET)
-    stats_ = at.join(ep, "series", "left")
+    stats_ = f.materialize(at.join(ep, "series", "left"), "fundamentals-stats")
 
     spec_rows = []
     for pos, (m, sv, sc, se) in enumerate(FUNDAMENTAL_ROWS, start=1):
@@ -322,7 +347,10 @@ def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of
     mine = mining.mining_models(f.onchain.where(F.col("asset") == asset), f.miner).select(
         "date", "energy_value_multiple"
     )
-    metal = parity.metal_market_caps(f.resampled, f.instruments)
+    cat = _catalogue_slice(f, ["gold", "silver", "ten_year_yield"])
+    wanted = [t for items in cat.values() for t, _ in items]
+    resampled = f.resampled_for(wanted)
+    metal = parity.metal_market_caps(resampled, f.instruments)
     metals = metal.groupBy("date").pivot("metal", ["gold", "silver"]).agg(F.first("market_cap"))
     metals = metals.select("date", F.col("gold").alias("gold_cap"), F.col("silver").alias("silver_cap"))
     mcd = parity.market_cap_daily(f.caps, f.instruments, start, as_of)
@@ -330,7 +358,7 @@ def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of
     eqw = eq.groupBy("date").pivot("ticker", EQUITY_TICKERS).agg(F.first("parity_price"))
     eqw = eqw.select("date", *[F.col(t).alias(f"parity_{t}") for t in EQUITY_TICKERS])
     caps = mcd.where(F.col("ticker") == SCENARIO_STOCK).select("date", F.col("market_cap").alias("stock_cap"))
-    y10 = f.resampled.join(f.role_tickers("ten_year_yield"), "ticker", "left_semi").select(
+    y10 = resampled.where(F.col("ticker").isin([t for t, _ in cat.get("ten_year_yield", [])])).select(
         "date", F.col("close").alias("ten_year_yield")
     )
     panel = base
@@ -339,7 +367,7 @@ def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of
     fiat = [
         safe_div(F.lit(_fiat_cap(name)), F.col("SplyCur")).alias(f"parity_{label}") for label, name in MODEL_FIAT_ROWS
     ]
-    return panel.select("*", *fiat)
+    return f.materialize(panel.select("*", *fiat), f"model-panel-{asset}")
 
 
 PANEL_VALUES = [
@@ -369,7 +397,7 @@ def scenario_caps(at: DataFrame) -> DataFrame:
 
 
 def scenarios(f: Feeds, as_of: str = AS_OF) -> DataFrame:
-    at = panel_at(model_panel(f, as_of=as_of), as_of).cache()
+    at = f.materialize(panel_at(model_panel(f, as_of=as_of), as_of), "scenario-at")
     future = at.select("SplyExpFut10yr").scalar()
     y = at.select("ten_year_yield").scalar()
     return valuation.scenario_values(scenario_caps(at), future, y)
@@ -385,6 +413,7 @@ def valuation_targets_all(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     panel = dense.select("asset", "date", "PriceUSD", "RevAllTimeUSD", "SplyCur")
     for part in (trend, nvt, real, s2f):
         panel = panel.join(part, ["asset", "date"], "left")
+    panel = f.materialize(panel, "valuation-inputs")
     bounds = dense.groupBy("asset").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     covered = bounds.where((F.col("_lo") <= _date(as_of)) & (F.col("_hi") >= _date(as_of))).select("asset")
     cols = ["PriceUSD", "RevAllTimeUSD", "SplyCur", "ma_200", "nvt_price", "realised_price", "model_ma365"]
@@ -423,8 +452,8 @@ VALUATION_SCENARIO_ROWS = [
 
 
 def valuation_table(f: Feeds, as_of: str = AS_OF) -> DataFrame:
-    panel = model_panel(f, as_of=as_of).cache()
-    at = panel_at(panel, as_of).cache()
+    panel = model_panel(f, as_of=as_of)
+    at = f.materialize(panel_at(panel, as_of), "valuation-at")
     targets = valuation_targets_all(f, as_of).where(F.col("asset") == FLAGSHIP_ASSET)
     scen = valuation.scenario_values(
         scenario_caps(at), at.select("SplyExpFut10yr").scalar(), at.select("ten_year_yield").scalar()
@@ -489,7 +518,8 @@ def valuation_table(f: Feeds, as_of: str = AS_OF) -> DataFrame:
 
 def model_table(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     at = panel_at(model_panel(f, as_of=as_of), as_of)
-    metal_caps = parity.metal_market_caps(f.resampled, f.instruments)
+    metals = [t for items in _catalogue_slice(f, ["gold", "silver"]).values() for t, _ in items]
+    metal_caps = parity.metal_market_caps(f.resampled_for(metals), f.instruments)
     mpp = parity.metal_parity_price(f.dense.where(F.col("asset") == FLAGSHIP_ASSET), metal_caps)
     gold_uses = mpp.groupBy().pivot("category", ["official_holdings", "private_investment"]).agg(
         F.first("parity_price")
