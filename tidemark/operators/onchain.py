@@ -105,41 +105,81 @@ def supply_liquidity(dense: DataFrame) -> DataFrame:
     )
 
 
-def stock_to_flow(dense: DataFrame) -> DataFrame:
-    """Fixed-coefficient stock-to-flow model on forward-filled supply and price.
+def with_stock_to_flow(df: DataFrame) -> DataFrame:
+    """Add the fixed-coefficient stock-to-flow columns to daily rows holding SplyCur and PriceUSD.
 
-    flow = 12 * (supply - supply 31 rows back); sf = supply / flow;
-    model_value = exp(14.6) * sf^3.3 (NULL for sf < 0); model_price =
-    model_value / supply; model_ma365 = full 365-row mean of model_price;
-    s2f_multiple = price / model_ma365.
+    supply and price are forward-filled; flow = 12 * (supply - supply 31 rows
+    back); sf = supply / flow; model_value = exp(14.6) * sf^3.3 (NULL for
+    sf < 0); model_price = model_value / supply; model_ma365 = full 365-row
+    mean of model_price; s2f_multiple = price / model_ma365.
     """
     w = Window.partitionBy("asset").orderBy("date")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
-    filled = dense.select(
-        "asset",
-        "date",
+    step = df.select(
+        "*",
         F.last("SplyCur", ignorenulls=True).over(run).alias("supply"),
         F.last("PriceUSD", ignorenulls=True).over(run).alias("price"),
     )
-    flow = F.lit(12.0) * (F.col("supply") - F.lag("supply", 31).over(w))
-    step = filled.select("asset", "date", "supply", "price", flow.alias("flow"))
-    sf = safe_div(F.col("supply"), F.col("flow"))
-    step = step.withColumn("sf", sf)
+    step = step.withColumn("flow", F.lit(12.0) * (F.col("supply") - F.lag("supply", 31).over(w)))
+    step = step.withColumn("sf", safe_div(F.col("supply"), F.col("flow")))
     model_value = F.when(F.col("sf") >= 0, F.lit(math.exp(S2F_INTERCEPT)) * F.pow(F.col("sf"), F.lit(S2F_SLOPE)))
     step = step.withColumn("model_value", model_value).withColumn(
         "model_price", safe_div(F.col("model_value"), F.col("supply"))
     )
     step = with_window_means(step, KEYS, [("model_price", 365, "model_ma365")])
+    return step.withColumn("s2f_multiple", safe_div(F.col("price"), F.col("model_ma365")))
+
+
+def stock_to_flow(dense: DataFrame) -> DataFrame:
+    """Fixed-coefficient stock-to-flow model price and multiple per asset and day (see ``with_stock_to_flow``)."""
+    step = with_stock_to_flow(dense.select("asset", "date", "SplyCur", "PriceUSD"))
+    return step.select(
+        "asset", "date", "flow", "sf", "model_value", "model_price", "model_ma365", "s2f_multiple", "supply"
+    )
+
+
+MODEL_COLUMNS = [
+    "PriceUSD", "SplyCur", "SplyExpFut10yr", "RevAllTimeUSD", "cagr_4y", "ma_200", "ma200_multiple", "nvt_price",
+    "mvrv", "realised_price", "thermocap_multiple", "band_8", "s2f_model_price", "model_ma365", "s2f_multiple",
+]
+
+
+def asset_models(dense: DataFrame) -> DataFrame:
+    """Per asset and day, every model input and output the valuation reports use, in one pass.
+
+    The columns are added by one chain of projections over a single
+    partitioning by asset (plus one grouped NumPy step for the NVT median),
+    instead of joining separately computed model tables on (asset, date).
+    """
+    from tidemark.operators.changes import cagr_col
+
+    base = dense.select(
+        "asset", "date", "PriceUSD", "SplyCur", "SplyExpFut10yr", "RevAllTimeUSD", "CapMrktCurUSD", "CapRealUSD",
+        "TxTfrValAdjUSD", "NVTAdj",
+    )
+    step = with_rolling_medians(base, KEYS, [("NVTAdj", 730, "_m730")])
+    step = with_window_means(step, KEYS, [("PriceUSD", 200, "ma_200")])
+    step = with_stock_to_flow(step)
+    w = Window.partitionBy("asset").orderBy("date")
+    price, mcap, rcap, supply = F.col("PriceUSD"), F.col("CapMrktCurUSD"), F.col("CapRealUSD"), F.col("SplyCur")
     return step.select(
         "asset",
         "date",
-        "flow",
-        "sf",
-        "model_value",
-        "model_price",
+        "PriceUSD",
+        "SplyCur",
+        "SplyExpFut10yr",
+        "RevAllTimeUSD",
+        cagr_col("PriceUSD", 4, w).alias("cagr_4y"),
+        "ma_200",
+        safe_div(price, F.col("ma_200")).alias("ma200_multiple"),
+        safe_div(F.col("_m730") * F.col("TxTfrValAdjUSD"), supply).alias("nvt_price"),
+        safe_div(mcap, rcap).alias("mvrv"),
+        safe_div(rcap, supply).alias("realised_price"),
+        safe_div(mcap, F.col("RevAllTimeUSD")).alias("thermocap_multiple"),
+        safe_div(F.lit(8.0) * F.col("RevAllTimeUSD"), supply).alias("band_8"),
+        F.col("model_price").alias("s2f_model_price"),
         "model_ma365",
-        safe_div(F.col("price"), F.col("model_ma365")).alias("s2f_multiple"),
-        "supply",
+        "s2f_multiple",
     )
 
 

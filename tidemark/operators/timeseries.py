@@ -90,28 +90,31 @@ def daily_close(clean_bars: DataFrame, instruments: DataFrame) -> DataFrame:
     """One close per (ticker, date) from landed bars.
 
     Tickers with a primary venue take that venue's close (``venues`` 1 when it
-    is non-null, else 0).  Multi-venue tickers (no primary venue) take the
-    exact median of the venues' non-null closes, ``venues`` counting them.
-    Tickers missing from the catalogue give no rows.
+    is non-null, else 0; other venues only mark that the ticker traded).
+    Multi-venue tickers (no primary venue) take the exact median of the
+    venues' non-null closes, ``venues`` counting them.  The two kinds run as
+    separate branches, so the holistic median aggregate only sees the
+    multi-venue rows; both group by (ticker, date), which spreads even the
+    busiest ticker over as many reducers as it has days.  Tickers missing
+    from the catalogue give no rows.
     """
     cat = instruments.select("ticker", "primary_venue")
     bars = clean_bars.select("ticker", "venue", "date", "close").join(cat, "ticker", "inner")
-    single = F.col("primary_venue").isNotNull()
-    agg = bars.groupBy("ticker", "date").agg(
-        F.first("primary_venue").alias("primary_venue"),
-        F.max(F.when(F.col("venue") == F.col("primary_venue"), F.col("close"))).alias("_primary"),
-        F.median(F.when(F.col("primary_venue").isNull(), F.col("close"))).alias("_median"),
-        F.count(F.when(F.col("primary_venue").isNull(), F.col("close"))).alias("_n"),
+    on_primary = F.col("venue") == F.col("primary_venue")
+    single = (
+        bars.where(F.col("primary_venue").isNotNull())
+        .groupBy("ticker", "date")
+        .agg(
+            F.max(F.when(on_primary, F.col("close"))).alias("close"),
+            F.count(F.when(on_primary, F.col("close"))).cast("int").alias("venues"),
+        )
     )
-    return agg.select(
-        "ticker",
-        "date",
-        F.when(single, F.col("_primary")).otherwise(F.col("_median")).alias("close"),
-        F.when(single, F.when(F.col("_primary").isNotNull(), 1).otherwise(0))
-        .otherwise(F.col("_n"))
-        .cast("int")
-        .alias("venues"),
+    multi = (
+        bars.where(F.col("primary_venue").isNull())
+        .groupBy("ticker", "date")
+        .agg(F.median("close").alias("close"), F.count("close").cast("int").alias("venues"))
     )
+    return single.unionByName(multi)
 
 
 def align_to_anchor(resampled: DataFrame, anchor: str) -> DataFrame:

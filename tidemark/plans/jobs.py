@@ -128,7 +128,8 @@ def align_to_anchor(spark: SparkSession, root: str, anchor: str = ANCHOR) -> Dat
 
 def complete_cases(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
-    return timeseries.complete_cases(f.resampled, f.role_tickers())
+    tickers = f.tickers_with_roles()
+    return timeseries.complete_cases(f.resampled_for(tickers), f.role_tickers())
 
 
 def snapshot_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -270,7 +271,9 @@ def sharpe_ratio(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _benchmark_rows(f: Feeds) -> DataFrame:
-    return risk.usable_rows(f.resampled, f.role_tickers())
+    """Role tickers' closes on dates where all of them have one (reads only their bars)."""
+    rows = risk.usable_rows(f.resampled_for(f.tickers_with_roles()), f.role_tickers())
+    return f.materialize(rows, "benchmark-rows")
 
 
 def rolling_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:

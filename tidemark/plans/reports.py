@@ -327,23 +327,7 @@ def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of
     benchmark series (metal caps, equity parity prices, the ten-year yield)
     are joined on date.
     """
-    dense = f.dense.where(F.col("asset") == asset)
-    trend = onchain.price_trend(dense).select("date", "ma_200", "ma200_multiple")
-    nvt = onchain.nvt_price(dense).select("date", "nvt_price")
-    real = onchain.realized_value(dense).select("date", "mvrv", "realised_price")
-    thermo = onchain.thermocap(dense).select("date", "thermocap_multiple", "band_8")
-    s2f = onchain.stock_to_flow(dense).select(
-        "date", F.col("model_price").alias("s2f_model_price"), "model_ma365", "s2f_multiple"
-    )
-    w = changes.series_window(["asset"])
-    base = dense.select(
-        "date",
-        "PriceUSD",
-        "SplyCur",
-        "SplyExpFut10yr",
-        "RevAllTimeUSD",
-        changes.cagr_col("PriceUSD", 4, w).alias("cagr_4y"),
-    )
+    base = onchain.asset_models(f.dense.where(F.col("asset") == asset)).drop("asset")
     mine = mining.mining_models(f.onchain.where(F.col("asset") == asset), f.miner).select(
         "date", "energy_value_multiple"
     )
@@ -362,7 +346,7 @@ def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of
         "date", F.col("close").alias("ten_year_yield")
     )
     panel = base
-    for part in (trend, nvt, real, thermo, s2f, mine, metals, eqw, caps, y10):
+    for part in (mine, metals, eqw, caps, y10):
         panel = panel.join(part, "date", "left")
     fiat = [
         safe_div(F.lit(_fiat_cap(name)), F.col("SplyCur")).alias(f"parity_{label}") for label, name in MODEL_FIAT_ROWS
@@ -406,14 +390,7 @@ def scenarios(f: Feeds, as_of: str = AS_OF) -> DataFrame:
 def valuation_targets_all(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     """Targets of the five models for every asset with ``as_of`` in its calendar."""
     dense = f.dense
-    trend = onchain.price_trend(dense).select("asset", "date", "ma_200")
-    nvt = onchain.nvt_price(dense).select("asset", "date", "nvt_price")
-    real = onchain.realized_value(dense).select("asset", "date", "realised_price")
-    s2f = onchain.stock_to_flow(dense).select("asset", "date", "model_ma365")
-    panel = dense.select("asset", "date", "PriceUSD", "RevAllTimeUSD", "SplyCur")
-    for part in (trend, nvt, real, s2f):
-        panel = panel.join(part, ["asset", "date"], "left")
-    panel = f.materialize(panel, "valuation-inputs")
+    panel = f.materialize(onchain.asset_models(dense), "valuation-inputs")
     bounds = dense.groupBy("asset").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     covered = bounds.where((F.col("_lo") <= _date(as_of)) & (F.col("_hi") >= _date(as_of))).select("asset")
     cols = ["PriceUSD", "RevAllTimeUSD", "SplyCur", "ma_200", "nvt_price", "realised_price", "model_ma365"]
