@@ -25,6 +25,7 @@ CTES = {
     "sentiment_daily": (SOURCES, "sentiment_daily"),
     "daily_close": (OPERATORS, "daily_close"),
     "resampled": (OPERATORS, "resampled"),
+    "canonical_chain": (OPERATORS, "canonical_chain"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -65,6 +66,13 @@ STATEMENTS = {
     "metal_market_caps": (CLOSES, "metal_market_caps"),
     "market_cap_daily": (["caps_clean"], "market_cap_daily"),
     "missing_tickers": ([], "missing_tickers"),
+    "canonical_blocks": (["canonical_chain"], "canonical_chain"),
+    "chain_tip": (["canonical_chain"], "chain_tip"),
+    "last_retarget": (["canonical_chain"], "last_retarget"),
+    "difficulty_change": (["canonical_chain"], "difficulty_change"),
+    "retarget_history": (["canonical_chain"], "retarget_history"),
+    "epoch_change_history": (["canonical_chain", *ONCHAIN], "epoch_change_history"),
+    "epoch_change": (["canonical_chain", *ONCHAIN], "epoch_change"),
 }
 
 
@@ -79,7 +87,7 @@ def statement(job: str) -> str:
     ctes, final = STATEMENTS[job]
     parts = [f"{name} AS (\n{read_sql(*CTES[name])}\n)" for name in ctes]
     body = f"SELECT * FROM {final}" if final in CTES else f"SELECT * FROM (\n{read_sql(OPERATORS, final)}\n)"
-    return (f"WITH {', '.join(parts)}\n{body}" if parts else body)
+    return (f"WITH RECURSIVE {', '.join(parts)}\n{body}" if parts else body)
 
 
 def oracle_statements() -> dict[str, str]:
