@@ -26,6 +26,9 @@ CTES = {
     "daily_close": (OPERATORS, "daily_close"),
     "resampled": (OPERATORS, "resampled"),
     "canonical_chain": (OPERATORS, "canonical_chain"),
+    "daily_returns": (OPERATORS, "daily_returns"),
+    "horizon_stats": (OPERATORS, "horizon_stats"),
+    "complete_rows": (OPERATORS, "complete_rows"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -73,6 +76,11 @@ STATEMENTS = {
     "retarget_history": (["canonical_chain"], "retarget_history"),
     "epoch_change_history": (["canonical_chain", *ONCHAIN], "epoch_change_history"),
     "epoch_change": (["canonical_chain", *ONCHAIN], "epoch_change"),
+    "volatility": ([*CLOSES, "daily_returns"], "volatility"),
+    "expected_return": ([*CLOSES, "daily_returns", "horizon_stats"], "expected_return"),
+    "return_stddev": ([*CLOSES, "daily_returns", "horizon_stats"], "return_stddev"),
+    "sharpe_ratio": ([*CLOSES, "daily_returns", "horizon_stats"], "sharpe_ratio"),
+    "benchmark_correlation": ([*CLOSES, "complete_rows"], "benchmark_correlation"),
 }
 
 
