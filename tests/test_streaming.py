@@ -1,13 +1,14 @@
 """Streaming maintenance: any split into batches, and a stop and restart, give the batch result."""
 
 import glob
+import json
 import os
 import shutil
 
 from pyspark.sql import functions as F
 
 from tidemark.operators import epochs
-from tidemark.sources import feeds
+from tidemark.sources import feeds, tables
 from tidemark.sources.schemas import BLOCKS_SCHEMA, ONCHAIN_SCHEMA, PRICE_BARS_SCHEMA, SENTIMENT_SCHEMA
 from tidemark.streaming import upserts
 
@@ -50,10 +51,10 @@ def test_price_bars_stream_replayed_batch_changes_nothing(spark, sf0001, tmp_pat
     table, checkpoint = upserts.run_folders(str(tmp_path / "run"))
     upserts.start_price_bars_upsert(spark, str(landing), table, checkpoint, max_files_per_trigger=1)
     first = sorted_rows(upserts.read_price_bars_table(spark, table))
-    # A batch replayed after a failure rewrites its own load only.
-    replay = feeds.clean_price_bars(spark.read.schema(PRICE_BARS_SCHEMA).parquet(files[1]))
-    from tidemark.sources import tables
-
+    # A batch replayed after a failure re-reads the files its offsets name and rewrites its own load only.
+    with open(os.path.join(checkpoint, "sources", "0", "1")) as fh:
+        batch_files = [json.loads(line)["path"] for line in fh.read().splitlines()[1:] if line.strip()]
+    replay = feeds.clean_price_bars(spark.read.schema(PRICE_BARS_SCHEMA).parquet(*batch_files))
     tables.write_load(replay, table, "000000000001")
     assert sorted_rows(upserts.read_price_bars_table(spark, table)) == first
     expected = feeds.clean_price_bars(spark.read.schema(PRICE_BARS_SCHEMA).parquet(src))
