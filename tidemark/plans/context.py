@@ -119,6 +119,13 @@ class Feeds:
 
     # -------------------------------------------------------------- chains
 
+    @cached_property
+    def asset_models(self) -> DataFrame:
+        """Per asset and day, every valuation-model column, computed once and written to the shared folder."""
+        from tidemark.operators import onchain
+
+        return self.materialize(onchain.asset_models(self.dense), "asset-models")
+
     @cached_property
     def canonical(self) -> DataFrame:
         if self.checkpoint_chains:

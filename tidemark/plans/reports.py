@@ -10,12 +10,12 @@ series name.  Reports are tens of rows; every input grows with the feeds.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import formatting
 from tidemark.functions.columns import safe_div
-from tidemark.operators import changes, epochs, mining, onchain, parity, risk, rolling, timeseries, valuation
+from tidemark.operators import changes, epochs, mining, parity, risk, rolling, timeseries, valuation
 from tidemark.operators.valuation import value_at
 from tidemark.operators.windows import with_window_extremes
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
@@ -327,7 +327,7 @@ def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of
     benchmark series (metal caps, equity parity prices, the ten-year yield)
     are joined on date.
     """
-    base = onchain.asset_models(f.dense.where(F.col("asset") == asset)).drop("asset")
+    base = f.asset_models.where(F.col("asset") == asset).drop("asset")
     mine = mining.mining_models(f.onchain.where(F.col("asset") == asset), f.miner).select(
         "date", "energy_value_multiple"
     )
@@ -390,7 +390,7 @@ def scenarios(f: Feeds, as_of: str = AS_OF) -> DataFrame:
 def valuation_targets_all(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     """Targets of the five models for every asset with ``as_of`` in its calendar."""
     dense = f.dense
-    panel = f.materialize(onchain.asset_models(dense), "valuation-inputs")
+    panel = f.asset_models
     bounds = dense.groupBy("asset").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
     covered = bounds.where((F.col("_lo") <= _date(as_of)) & (F.col("_hi") >= _date(as_of))).select("asset")
     cols = ["PriceUSD", "RevAllTimeUSD", "SplyCur", "ma_200", "nvt_price", "realised_price", "model_ma365"]
