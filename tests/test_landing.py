@@ -110,3 +110,17 @@ def test_missing_dates_stay_null_in_long_form(spark):
     long = timeseries.long_series(spark.createDataFrame(rows, ONCHAIN_SCHEMA))
     assert long.count() == 3 * len(ONCHAIN_MEASURES)
     assert long.where(F.col("date") == dt.date(2024, 1, 2)).where(F.col("value").isNotNull()).count() == 0
+
+
+def test_compaction_keeps_the_resolved_table(spark, tmp_path):
+    table = str(tmp_path / "bars")
+    key = ["ticker", "venue", "date"]
+    day = dt.date(2024, 1, 1)
+    tables.write_load(bars(spark, [("X", "V", day, 1.0, None, T(2024, 1, 2))]), table, "000000000000")
+    tables.write_load(bars(spark, [("Y", "V", day, 5.0, None, T(2024, 1, 2))]), table, "000000000001")
+    name = tables.compact(spark, table, PRICE_BARS_SCHEMA, key, ["loaded_at"])
+    assert name == "000000000001.compacted"
+    tables.write_load(bars(spark, [("X", "V", day, 2.0, None, T(2024, 1, 9))]), table, "000000000002")
+    tables.write_load(bars(spark, [("X", "V", day, 0.5, None, T(2024, 1, 1))]), table, "000000000003")
+    got = {r["ticker"]: r["close"] for r in tables.read_latest(spark, table, PRICE_BARS_SCHEMA, key, ["loaded_at"]).collect()}
+    assert got == {"X": 2.0, "Y": 5.0}
