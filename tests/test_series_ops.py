@@ -182,3 +182,12 @@ def test_formats(spark):
     assert [r["i"] for r in out] == ["0", "2", "1", "-1,234", None]
     assert [r["f"] for r in out] == ["0", "3", "1", "-1,234", None]
     assert out[3]["c"] == "$-1,234"
+
+
+def test_cell_formats_and_per_row_formats(spark):
+    df = spark.createDataFrame([(0.0123, "fraction_pct"), (1234.567, "currency_0"), (None, "grouped_2"),
+                                (-0.5, "pct")], "x double, kind string")
+    out = df.select(formatting.render_by("x", "kind").alias("t"), formatting.render("x", "grouped_2").alias("g"))
+    rows = out.collect()
+    assert [r["t"] for r in rows] == ["1.23%", "$1,235", None, "-0.50%"]
+    assert rows[1]["g"] == "1,234.57"

@@ -437,6 +437,20 @@ def fundamentals_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> D
     return reports.publish(spark, reports.fundamentals(Feeds(spark, root), as_of), "fundamentals", as_of)
 
 
+def performance_report_text(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The performance table rendered as display text with sign colours."""
+    from tidemark.plans import reports
+
+    return reports.performance_text(reports.performance(Feeds(spark, root), as_of))
+
+
+def fundamentals_report_text(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The fundamentals table rendered as display text with per-metric level formats."""
+    from tidemark.plans import reports
+
+    return reports.fundamentals_text(reports.fundamentals(Feeds(spark, root), as_of))
+
+
 def valuation_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     from tidemark.plans import reports
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions import formatting
-from tidemark.functions.columns import safe_div
+from tidemark.functions.columns import safe_div, sign_color
 from tidemark.operators import changes, epochs, mining, parity, risk, rolling, timeseries, valuation
 from tidemark.operators.valuation import value_at
 from tidemark.operators.windows import with_window_extremes
@@ -525,6 +525,75 @@ def model_table(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ display text
+
+# Performance table cell formats: price and levels grouped with 2 decimals,
+# returns and growth as percentages of fractions, the epoch change already in percent.
+PERFORMANCE_FORMATS = {
+    "series": "text",
+    "price": "grouped_2",
+    "change_7d": "fraction_pct",
+    "epoch_change_pct": "pct",
+    "mtd_change": "fraction_pct",
+    "change_90d": "fraction_pct",
+    "ytd_change": "fraction_pct",
+    "cagr": "fraction_pct",
+    "sharpe": "grouped_2",
+    "corr_90d": "grouped_2",
+    "low_52w": "grouped_2",
+    "high_52w": "grouped_2",
+}
+PERFORMANCE_SIGNED = ["change_7d", "epoch_change_pct", "mtd_change", "change_90d", "ytd_change", "cagr", "sharpe",
+                      "corr_90d"]
+
+# Fundamentals: level formats per metric; changes as percentages of fractions.
+FUNDAMENTAL_LEVEL_FORMATS = [
+    ("HashRate", "grouped_0"),
+    ("TxCnt", "grouped_0"),
+    ("TxTfrValAdjUSD", "currency_0"),
+    ("TxTfrValMeanUSD", "currency_0"),
+    ("AdrActCnt", "grouped_0"),
+    ("AdrBalUSD10Cnt", "grouped_0"),
+    ("RevUSD", "currency_0"),
+    ("FeeTotUSD", "currency_0"),
+    ("held_pct", "pct"),
+    ("VelCur1yr", "grouped_2"),
+]
+FUNDAMENTAL_CHANGE_FORMATS = {
+    "change_7d": "fraction_pct",
+    "epoch_change_pct": "pct",
+    "mtd_change": "fraction_pct",
+    "change_90d": "fraction_pct",
+    "ytd_change": "fraction_pct",
+    "cagr_4y": "fraction_pct",
+}
+
+
+def performance_text(table: DataFrame) -> DataFrame:
+    """The performance table as display text, with a sign colour per change column."""
+    return table.select(
+        "position",
+        *[formatting.render(c, kind).alias(c) for c, kind in PERFORMANCE_FORMATS.items()],
+        *[sign_color(c).alias(f"{c}_color") for c in PERFORMANCE_SIGNED],
+    ).orderBy("position")
+
+
+def fundamentals_text(table: DataFrame) -> DataFrame:
+    """The fundamentals table as display text: level cells use each metric's own format."""
+    spark = table.sparkSession
+    kinds = spark.createDataFrame(FUNDAMENTAL_LEVEL_FORMATS, "metric string, level_format string")
+    rows = table.join(F.broadcast(kinds), "metric", "left").withColumn(
+        "level_format", F.coalesce(F.col("level_format"), F.lit("grouped_2"))
+    )
+    return rows.select(
+        "position",
+        "metric",
+        *[formatting.render_by(c, "level_format").alias(c) for c in ("value", "low_52w", "high_52w")],
+        *[formatting.render(c, kind).alias(c) for c, kind in FUNDAMENTAL_CHANGE_FORMATS.items()],
+        *[sign_color(c).alias(f"{c}_color") for c in FUNDAMENTAL_CHANGE_FORMATS],
+    ).orderBy("position")
+
+
 # ------------------------------------------------------------------ publishing
 
 
