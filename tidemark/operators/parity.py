@@ -45,7 +45,7 @@ def metal_market_caps(resampled: DataFrame, instruments: DataFrame) -> DataFrame
     spark = resampled.sparkSession
     metals = spark.createDataFrame(METAL_SUPPLY, "metal string, role string, ounces double")
     tickers = instruments.select("ticker", "role").join(F.broadcast(metals), "role")
-    return resampled.join(F.broadcast(tickers), "ticker").select(
+    return resampled.join(tickers, "ticker").select(
         "metal", "date", "close", (F.col("ounces") * F.col("close")).alias("market_cap")
     )
 

@@ -81,6 +81,7 @@ STATEMENTS = {
     "return_stddev": ([*CLOSES, "daily_returns", "horizon_stats"], "return_stddev"),
     "sharpe_ratio": ([*CLOSES, "daily_returns", "horizon_stats"], "sharpe_ratio"),
     "benchmark_correlation": ([*CLOSES, "complete_rows"], "benchmark_correlation"),
+    "rolling_correlation_matrix": ([*CLOSES, "complete_rows"], "rolling_correlation_matrix"),
 }
 
 
