@@ -29,6 +29,7 @@ CTES = {
     "daily_returns": (OPERATORS, "daily_returns"),
     "horizon_stats": (OPERATORS, "horizon_stats"),
     "complete_rows": (OPERATORS, "complete_rows"),
+    "change_rows": (OPERATORS, "change_rows"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -82,6 +83,8 @@ STATEMENTS = {
     "sharpe_ratio": ([*CLOSES, "daily_returns", "horizon_stats"], "sharpe_ratio"),
     "benchmark_correlation": ([*CLOSES, "complete_rows"], "benchmark_correlation"),
     "rolling_correlation_matrix": ([*CLOSES, "complete_rows"], "rolling_correlation_matrix"),
+    "change_panel": ([*ONCHAIN, "change_rows"], "change_panel"),
+    "analysis_panel": ([*ONCHAIN, "change_rows"], "analysis_panel"),
 }
 
 
