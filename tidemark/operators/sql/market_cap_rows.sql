@@ -1,4 +1,4 @@
--- Each stock's latest cap (captured before the end of the report date) on every day from the start.
+-- Each stock's latest cap repeated on every day from the start date to the report date.
 WITH latest AS (
     SELECT ticker, arg_max(market_cap, captured_at) AS market_cap
     FROM caps_clean

@@ -30,6 +30,8 @@ CTES = {
     "horizon_stats": (OPERATORS, "horizon_stats"),
     "complete_rows": (OPERATORS, "complete_rows"),
     "change_rows": (OPERATORS, "change_rows"),
+    "market_cap_rows": (OPERATORS, "market_cap_rows"),
+    "metal_caps_last": (OPERATORS, "metal_caps_last"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -68,7 +70,7 @@ STATEMENTS = {
     "fiat_parity_price": (ONCHAIN[:2], "fiat_parity_price"),
     "mining_models": (["onchain_latest", "miner_clean"], "mining_models"),
     "metal_market_caps": (CLOSES, "metal_market_caps"),
-    "market_cap_daily": (["caps_clean"], "market_cap_daily"),
+    "market_cap_daily": (["caps_clean", "market_cap_rows"], "market_cap_rows"),
     "missing_tickers": ([], "missing_tickers"),
     "canonical_blocks": (["canonical_chain"], "canonical_chain"),
     "chain_tip": (["canonical_chain"], "chain_tip"),
@@ -84,6 +86,13 @@ STATEMENTS = {
     "benchmark_correlation": ([*CLOSES, "complete_rows"], "benchmark_correlation"),
     "rolling_correlation_matrix": ([*CLOSES, "complete_rows"], "rolling_correlation_matrix"),
     "change_panel": ([*ONCHAIN, "change_rows"], "change_panel"),
+    "price_trend": (ONCHAIN[:2], "price_trend"),
+    "nvt_price": (ONCHAIN[:2], "nvt_price"),
+    "stock_to_flow": (ONCHAIN[:2], "stock_to_flow"),
+    "sign_class": (ONCHAIN, "sign_class"),
+    "equity_parity_price": ([*ONCHAIN[:2], "caps_clean", "market_cap_rows"], "equity_parity_price"),
+    "cap_breakdown": ([*CLOSES, "metal_caps_last"], "cap_breakdown"),
+    "metal_parity_price": ([*ONCHAIN[:2], *CLOSES, "metal_caps_last"], "metal_parity_price"),
     "analysis_panel": ([*ONCHAIN, "change_rows"], "analysis_panel"),
 }
 
