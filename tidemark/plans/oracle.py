@@ -87,6 +87,11 @@ STATEMENTS = {
     "rolling_correlation_matrix": ([*CLOSES, "complete_rows"], "rolling_correlation_matrix"),
     "change_panel": ([*ONCHAIN, "change_rows"], "change_panel"),
     "price_trend": (ONCHAIN[:2], "price_trend"),
+    "stock_to_flow_refit": (ONCHAIN[:2], "stock_to_flow_refit"),
+    "onchain_stream_upsert": (["onchain_latest"], "onchain_latest"),
+    "price_bars_stream_latest": (["bars_latest"], "bars_latest"),
+    "sentiment_stream_daily": (["sentiment_daily"], "sentiment_daily"),
+    "blocks_stream_difficulty": (["canonical_chain"], "difficulty_change"),
     "nvt_price": (ONCHAIN[:2], "nvt_price"),
     "stock_to_flow": (ONCHAIN[:2], "stock_to_flow"),
     "sign_class": (ONCHAIN, "sign_class"),
