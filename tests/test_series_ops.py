@@ -191,3 +191,23 @@ def test_cell_formats_and_per_row_formats(spark):
     rows = out.collect()
     assert [r["t"] for r in rows] == ["1.23%", "$1,235", None, "-0.50%"]
     assert rows[1]["g"] == "1,234.57"
+
+
+def test_rank_approximate_median_stays_within_the_rank_bound(spark):
+    import math
+    import random
+
+    random.seed(5)
+    values = [float(random.randint(0, 50)) for _ in range(400)]
+    values[150] = None
+    df = series(spark, values).withColumn("series", F.lit("NVTAdj90"))
+    out = rolling.rolling_median(df, ["asset", "series"], spec=(("NVTAdj90", 60),), approx=True)
+    got = column(out, "median")
+    for i, m in enumerate(got):
+        window = values[i - 59: i + 1] if i >= 59 else None
+        if window is None or any(v is None for v in window):
+            assert m is None
+        else:
+            ranked = sorted(window)
+            lo, hi = ranked[math.floor(0.49 * 60) - 1], ranked[math.ceil(0.51 * 60) - 1]
+            assert lo <= m <= hi

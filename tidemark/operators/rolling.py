@@ -42,29 +42,6 @@ def rolling_mean_col(value: str, n: int, keys: list[str]) -> Column:
     return full_window(F.avg(value).over(w), F.count(value).over(w), n)
 
 
-def rolling_median_col(value: str, n: int, keys: list[str]) -> Column:
-    """Exact median of the ``n`` rows ending here (mean of the middle two for even n)."""
-    w = trailing(keys, n)
-    return full_window(F.percentile(F.col(value), F.lit(0.5)).over(w), F.count(value).over(w), n)
-
-
-def rolling_median_approx_col(value: str, n: int, keys: list[str], accuracy: int = 1000) -> Column:
-    """Approximate median with a rank error of at most ``n / accuracy``."""
-    w = trailing(keys, n)
-    return full_window(F.percentile_approx(F.col(value), 0.5, accuracy).over(w), F.count(value).over(w), n)
-
-
-def rolling_std_col(value: str, n: int, keys: list[str]) -> Column:
-    w = trailing(keys, n)
-    return full_window(F.stddev_samp(value).over(w), F.count(value).over(w), n)
-
-
-def _windows_long(df: DataFrame, keys: list[str], windows, make, out: str) -> DataFrame:
-    items = [(n, [make(n)]) for n in windows]
-    rows = stack_rows(df, [*keys, "date"], "window", items, [out])
-    return rows.select(*keys, F.col("window").cast("int").alias("window"), "date", out)
-
-
 def moving_average(long_df: DataFrame, keys: list[str], spec=None) -> DataFrame:
     """One row per (keys, window, date) for the configured series and windows.
 
@@ -90,16 +67,15 @@ def moving_average(long_df: DataFrame, keys: list[str], spec=None) -> DataFrame:
 
 
 def rolling_median(long_df: DataFrame, keys: list[str], spec=MEDIAN_WINDOWS, approx: bool = False) -> DataFrame:
-    """One row per (keys, window, date): exact (or rank-approximate) trailing medians."""
+    """One row per (keys, window, date): exact trailing medians, or with ``approx`` the lower
+    middle window value (rank n // 2), which is within one rank of the median and needs
+    no averaging."""
     out = None
     for series, n in spec:
         part = long_df.where(F.col("series") == series)
-        if approx:
-            part = _windows_long(part, keys, (n,), lambda m: rolling_median_approx_col("value", m, keys), "median")
-        else:
-            part = with_rolling_medians(part, keys, [("value", n, "median")]).select(
-                *keys, F.lit(n).cast("int").alias("window"), "date", "median"
-            )
+        part = with_rolling_medians(part, keys, [("value", n, "median")], lower_middle=approx).select(
+            *keys, F.lit(n).cast("int").alias("window"), "date", "median"
+        )
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -127,7 +127,7 @@ def with_window_extremes(df: DataFrame, keys: list[str], items: list[tuple[str,
 
 
 def with_rolling_medians(df: DataFrame, keys: list[str], items: list[tuple[str, int, str]],
-                         date_col: str = "date") -> DataFrame:
+                         date_col: str = "date", lower_middle: bool = False) -> DataFrame:
     """Add ``out`` = exact median of the n rows ending at each row, NULL unless all n hold values.
 
     A sliding median has no incremental form among Spark's aggregates (a
@@ -135,6 +135,10 @@ def with_rolling_medians(df: DataFrame, keys: list[str], items: list[tuple[str,
     to one vectorised NumPy call through ``applyInPandas``.  A group is one
     series on a daily calendar, so its size is bounded by the calendar's
     length however large the tables grow.
+
+    With ``lower_middle`` the result is the order statistic of rank n // 2
+    (an actual window value found by selection, no averaging): within one
+    rank of the median, for uses that accept a rank error.
     """
     import numpy as np
     from numpy.lib.stride_tricks import sliding_window_view
@@ -148,7 +152,13 @@ def with_rolling_medians(df: DataFrame, keys: list[str], items: list[tuple[str,
             x = pdf[src].astype("float64").to_numpy()
             res = np.full(len(x), np.nan)
             if len(x) >= n:
-                res[n - 1:] = np.median(sliding_window_view(x, n), axis=1)
+                windows = sliding_window_view(x, n)
+                if lower_middle:
+                    k = max(n // 2 - 1, 0)
+                    picked = np.partition(windows, k, axis=1)[:, k]
+                    res[n - 1:] = np.where(np.isnan(windows).any(axis=1), np.nan, picked)
+                else:
+                    res[n - 1:] = np.median(windows, axis=1)
             pdf[out] = res
         return pdf
 
