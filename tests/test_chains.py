@@ -11,7 +11,7 @@ def block(asset, height, name, parent, ts, diff=1.0, seen=0):
 
 
 def walk(rows):
-    """Reference: follow prev_hash from each asset's tip, one block at a time."""
+    """Expected chains: follow prev_hash from each asset's tip, one block at a time."""
     out = {}
     for asset in {r[0] for r in rows}:
         mine = {r[2]: r for r in rows if r[0] == asset}

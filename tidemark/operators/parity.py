@@ -1,6 +1,6 @@
 """Market values of metals, fiat money and stocks, and the coin prices that match them.
 
-Reference quantities (stated once, here):
+Fixed quantities (stated once, here):
 
 * Above-ground metal: gold 5.63e9 troy ounces, silver 2.84e10 troy ounces.
 * Uses of gold, percent of its market value: jewellery 47, private

@@ -1,6 +1,6 @@
 """Valuation targets and probability-weighted scenario values.
 
-Reference values (stated once, here):
+Fixed values (stated once, here):
 
 * Buy / sell multiples of each model's base price: 200-day average
   0.6969 / 2.1659, realized (MVRV) 0.884 / 3.183, NVT 0.54 / 2.08, thermocap

@@ -32,6 +32,8 @@ CTES = {
     "change_rows": (OPERATORS, "change_rows"),
     "market_cap_rows": (OPERATORS, "market_cap_rows"),
     "metal_caps_last": (OPERATORS, "metal_caps_last"),
+    "difficulty_rows": (OPERATORS, "difficulty_change"),
+    "epoch_rows": (OPERATORS, "epoch_change"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -87,6 +89,7 @@ STATEMENTS = {
     "rolling_correlation_matrix": ([*CLOSES, "complete_rows"], "rolling_correlation_matrix"),
     "change_panel": ([*ONCHAIN, "change_rows"], "change_panel"),
     "price_trend": (ONCHAIN[:2], "price_trend"),
+    "network_summary_report": (["canonical_chain", *ONCHAIN, "difficulty_rows", "epoch_rows"], "network_summary"),
     "stock_to_flow_refit": (ONCHAIN[:2], "stock_to_flow_refit"),
     "onchain_stream_upsert": (["onchain_latest"], "onchain_latest"),
     "price_bars_stream_latest": (["bars_latest"], "bars_latest"),
