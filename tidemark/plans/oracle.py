@@ -34,6 +34,9 @@ CTES = {
     "metal_caps_last": (OPERATORS, "metal_caps_last"),
     "difficulty_rows": (OPERATORS, "difficulty_change"),
     "epoch_rows": (OPERATORS, "epoch_change"),
+    "trend_rows": (OPERATORS, "price_trend"),
+    "nvt_rows": (OPERATORS, "nvt_price"),
+    "s2f_rows": (OPERATORS, "stock_to_flow"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -89,6 +92,7 @@ STATEMENTS = {
     "rolling_correlation_matrix": ([*CLOSES, "complete_rows"], "rolling_correlation_matrix"),
     "change_panel": ([*ONCHAIN, "change_rows"], "change_panel"),
     "price_trend": (ONCHAIN[:2], "price_trend"),
+    "valuation_targets": ([*ONCHAIN[:2], "trend_rows", "nvt_rows", "s2f_rows"], "valuation_targets"),
     "network_summary_report": (["canonical_chain", *ONCHAIN, "difficulty_rows", "epoch_rows"], "network_summary"),
     "stock_to_flow_refit": (ONCHAIN[:2], "stock_to_flow_refit"),
     "onchain_stream_upsert": (["onchain_latest"], "onchain_latest"),
