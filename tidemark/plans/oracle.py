@@ -3,7 +3,8 @@
 Each statement runs over the raw feeds registered as views under their
 table names (``instruments``, ``price_bars``, ``onchain_daily``, ...).  The
 SQL lives in ``.sql`` files beside the code it checks: landing rules in
-``tidemark/sources/sql``, operators in ``tidemark/operators/sql``.  A
+``tidemark/sources/sql``, operators in ``tidemark/operators/sql``, text formats in
+``tidemark/functions``.  A
 statement is a chain of those files as common table expressions.
 """
 
@@ -13,6 +14,7 @@ from importlib import resources
 
 SOURCES = "tidemark.sources.sql"
 OPERATORS = "tidemark.operators.sql"
+FUNCTIONS = "tidemark.functions"
 
 # Intermediate tables and the files (package, name) that define them, in dependency order.
 CTES = {
@@ -37,6 +39,7 @@ CTES = {
     "trend_rows": (OPERATORS, "price_trend"),
     "nvt_rows": (OPERATORS, "nvt_price"),
     "s2f_rows": (OPERATORS, "stock_to_flow"),
+    "format_rows": (FUNCTIONS, "format_values"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -92,6 +95,7 @@ STATEMENTS = {
     "rolling_correlation_matrix": ([*CLOSES, "complete_rows"], "rolling_correlation_matrix"),
     "change_panel": ([*ONCHAIN, "change_rows"], "change_panel"),
     "price_trend": (ONCHAIN[:2], "price_trend"),
+    "format_values": ([*ONCHAIN, "format_rows"], "format_rows"),
     "valuation_targets": ([*ONCHAIN[:2], "trend_rows", "nvt_rows", "s2f_rows"], "valuation_targets"),
     "network_summary_report": (["canonical_chain", *ONCHAIN, "difficulty_rows", "epoch_rows"], "network_summary"),
     "stock_to_flow_refit": (ONCHAIN[:2], "stock_to_flow_refit"),
