@@ -40,6 +40,8 @@ CTES = {
     "nvt_rows": (OPERATORS, "nvt_price"),
     "s2f_rows": (OPERATORS, "stock_to_flow"),
     "format_rows": (FUNCTIONS, "format_values"),
+    "summary_rows": (OPERATORS, "network_summary"),
+    "headline_rows": (FUNCTIONS, "headline_rows"),
 }
 ONCHAIN = ["onchain_latest", "onchain_dense", "onchain_long"]
 CLOSES = ["bars_latest", "daily_close", "resampled"]
@@ -96,6 +98,8 @@ STATEMENTS = {
     "change_panel": ([*ONCHAIN, "change_rows"], "change_panel"),
     "price_trend": (ONCHAIN[:2], "price_trend"),
     "format_values": ([*ONCHAIN, "format_rows"], "format_rows"),
+    "headline_metrics": (["canonical_chain", *ONCHAIN, "difficulty_rows", "epoch_rows", "summary_rows",
+                          "headline_rows"], "headline_rows"),
     "valuation_targets": ([*ONCHAIN[:2], "trend_rows", "nvt_rows", "s2f_rows"], "valuation_targets"),
     "network_summary_report": (["canonical_chain", *ONCHAIN, "difficulty_rows", "epoch_rows"], "network_summary"),
     "stock_to_flow_refit": (ONCHAIN[:2], "stock_to_flow_refit"),
