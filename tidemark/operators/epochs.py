@@ -16,17 +16,13 @@ from tidemark.functions.columns import (
     safe_div,
     utc_day_of_seconds,
 )
+from tidemark.session import write_shared
 
 RETARGET_PERIOD = 2016
 RETARGET_ANCHOR = 800352
 RETARGET_TIME_SHIFT_SECONDS = 600
 
 
-def _materialise(df: DataFrame, checkpoint: bool) -> DataFrame:
-    """Cut the lineage of an iteration step (reliable checkpoint in the shared folder)."""
-    return df.checkpoint(eager=True) if checkpoint else df.cache()
-
-
 def _tips(uniq: DataFrame) -> DataFrame:
     """(asset, block_hash) of each asset's tip: greatest height, then earliest seen_at, then smallest hash."""
     order = F.struct(F.negative(F.col("height")).alias("h"), F.col("seen_at"), F.col("block_hash"))
@@ -38,8 +34,8 @@ def _prune_leaves(nodes: DataFrame, tips: DataFrame, rounds: int) -> DataFrame:
     for _ in range(rounds):
         parents = nodes.select("asset", F.col("prev_hash").alias("block_hash")).distinct()
         keep = parents.unionByName(tips).distinct()
-        nodes = nodes.join(keep, ["asset", "block_hash"], "left_semi").cache()
-    return nodes
+        nodes = nodes.join(keep, ["asset", "block_hash"], "left_semi")
+    return write_shared(nodes, "chain-nodes")
 
 
 def _single_leaf(nodes: DataFrame, tips: DataFrame) -> bool:
@@ -49,20 +45,20 @@ def _single_leaf(nodes: DataFrame, tips: DataFrame) -> bool:
     return leaves.join(tips, ["asset", "block_hash"], "left_anti").isEmpty()
 
 
-def _ancestors_by_doubling(nodes: DataFrame, tips: DataFrame, checkpoint: bool) -> DataFrame:
+def _ancestors_by_doubling(nodes: DataFrame, tips: DataFrame) -> DataFrame:
     """(asset, block_hash) of the tips and all their ancestors, by pointer doubling.
 
     ``J_k`` maps a block to its 2^k-th ancestor (NULL past the chain's
     start) and ``J_{k+1} = J_k o J_k`` is one self-join; the reached set
     ``S_k`` (distances below 2^k) grows by ``J_k(S_k)`` each round.  The loop
     runs log2(chain length) rounds, each a distributed join, and every round
-    is checkpointed so the plan stays short.
+    is written to the shared folder so the plan stays short.
     """
     present = nodes.select("asset", F.col("block_hash").alias("prev_hash"), F.lit(True).alias("_has_parent"))
     jump = nodes.join(present, ["asset", "prev_hash"], "left").select(
         "asset", "block_hash", F.when(F.col("_has_parent"), F.col("prev_hash")).alias("jump")
     )
-    jump = _materialise(jump, checkpoint)
+    jump = write_shared(jump, "chain-jumps")
     reached = tips
     while True:
         if tips.join(jump, ["asset", "block_hash"]).where(F.col("jump").isNotNull()).isEmpty():
@@ -70,17 +66,17 @@ def _ancestors_by_doubling(nodes: DataFrame, tips: DataFrame, checkpoint: bool)
         new = reached.join(jump, ["asset", "block_hash"]).where(F.col("jump").isNotNull()).select(
             "asset", F.col("jump").alias("block_hash")
         )
-        reached = _materialise(reached.unionByName(new), checkpoint)
+        reached = write_shared(reached.unionByName(new), "chain-reached")
         nxt = jump.alias("a").join(
             jump.alias("b"),
             (F.col("a.asset") == F.col("b.asset")) & (F.col("a.jump") == F.col("b.block_hash")),
             "left",
         ).select(F.col("a.asset").alias("asset"), F.col("a.block_hash").alias("block_hash"),
                  F.col("b.jump").alias("jump"))
-        jump = _materialise(nxt, checkpoint)
+        jump = write_shared(nxt, "chain-jumps")
 
 
-def canonical_blocks(blocks: DataFrame, checkpoint: bool = True, prune_rounds: int = 2) -> DataFrame:
+def canonical_blocks(blocks: DataFrame, prune_rounds: int = 2) -> DataFrame:
     """Each asset's canonical chain: the tip and every ancestor reached through prev_hash.
 
     Stale blocks are leaves or short dead branches, so a few rounds of
@@ -93,12 +89,12 @@ def canonical_blocks(blocks: DataFrame, checkpoint: bool = True, prune_rounds: i
     No asset's chain is ever walked block by block or gathered into one task.
     """
     uniq = blocks.dropDuplicates(["asset", "block_hash"])
-    tips = _tips(uniq).cache()
+    tips = write_shared(_tips(uniq), "chain-tips")
     nodes = _prune_leaves(uniq.select("asset", "block_hash", "prev_hash"), tips, prune_rounds)
     if _single_leaf(nodes, tips):
         chain = nodes.select("asset", "block_hash")
     else:
-        chain = _ancestors_by_doubling(nodes, tips, checkpoint)
+        chain = _ancestors_by_doubling(nodes, tips)
     return uniq.join(chain, ["asset", "block_hash"], "left_semi").select(
         "asset",
         "height",

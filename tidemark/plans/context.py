@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import epochs, timeseries
-from tidemark.session import checkpoint_root, fresh_dir
+from tidemark.session import write_shared
 from tidemark.sources import feeds
 
 FLAGSHIP_ASSET = "kro"
@@ -22,10 +22,9 @@ FLAGSHIP_ASSET = "kro"
 class Feeds:
     """Raw feeds of one folder and the cleaned tables derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str, checkpoint_chains: bool = True):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.checkpoint_chains = checkpoint_chains
 
     def raw(self, name: str) -> DataFrame:
         return feeds.read_feed(self.spark, self.root, name)
@@ -101,17 +100,6 @@ class Feeds:
         closes = timeseries.daily_close(bars, inst)
         return timeseries.resample_daily(closes.select("ticker", "date", "close"))
 
-    def materialize(self, df: DataFrame, name: str) -> DataFrame:
-        """Write an intermediate table to the shared checkpoint folder and read it back.
-
-        Used for small inputs that a report reads many times: the plan after it
-        stays short, it is computed once, and a lost executor re-reads the
-        written table instead of recomputing its lineage.
-        """
-        path = fresh_dir(self.spark, name)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
     def role_tickers(self, role: str | None = None) -> DataFrame:
         """Catalogue tickers carrying a role (any role when ``role`` is None)."""
         cond = F.col("role").isNotNull() if role is None else F.col("role") == role
@@ -124,13 +112,11 @@ class Feeds:
         """Per asset and day, every valuation-model column, computed once and written to the shared folder."""
         from tidemark.operators import onchain
 
-        return self.materialize(onchain.asset_models(self.dense), "asset-models")
+        return write_shared(onchain.asset_models(self.dense), "asset-models")
 
     @cached_property
     def canonical(self) -> DataFrame:
-        if self.checkpoint_chains:
-            checkpoint_root(self.spark)
-        return epochs.canonical_blocks(self.raw("blocks"), checkpoint=self.checkpoint_chains)
+        return epochs.canonical_blocks(self.raw("blocks"))
 
     @cached_property
     def difficulty(self) -> DataFrame:

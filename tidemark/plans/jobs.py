@@ -25,7 +25,7 @@ from tidemark.operators import (
     timeseries,
 )
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, write_shared
 from tidemark.sources import tables
 from tidemark.sources.schemas import (
     MINER_SCHEMA,
@@ -273,7 +273,7 @@ def sharpe_ratio(spark: SparkSession, root: str) -> DataFrame:
 def _benchmark_rows(f: Feeds) -> DataFrame:
     """Role tickers' closes on dates where all of them have one (reads only their bars)."""
     rows = risk.usable_rows(f.resampled_for(f.tickers_with_roles()), f.role_tickers())
-    return f.materialize(rows, "benchmark-rows")
+    return write_shared(rows, "benchmark-rows")
 
 
 def rolling_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tidemark.operators import changes, epochs, mining, parity, risk, rolling, t
 from tidemark.operators.valuation import value_at
 from tidemark.operators.windows import with_window_extremes
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
-from tidemark.session import fresh_dir
+from tidemark.session import fresh_dir, write_shared
 from tidemark.sources.tables import write_csv_report
 
 AS_OF = "2024-12-31"
@@ -214,7 +214,7 @@ def performance(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     closes_all = f.resampled_for(bench + rf_tickers).select(
         F.col("ticker").alias("series"), "date", F.col("close").alias("value")
     )
-    stored = f.materialize(kro.unionByName(closes_all), "performance-series")
+    stored = write_shared(kro.unionByName(closes_all), "performance-series")
     series_long = stored.where(F.col("series").isin([flag_ticker, *bench]))
     rf_rows = stored.where(F.col("series").isin(rf_tickers)).select(
         F.col("series").alias("ticker"), "date", F.col("value").alias("close")
@@ -281,10 +281,10 @@ def fundamentals(f: Feeds, as_of: str = AS_OF) -> DataFrame:
         *[rolling.rolling_mean_col(m, SMOOTHING_ROWS, ["asset"]).alias(f"{m}_ma7") for m in smoothed],
     )
     series_long = timeseries.to_long(wide, ["asset"], [*metrics, *[f"{m}_ma7" for m in smoothed]]).drop("asset")
-    series_long = f.materialize(series_long, "fundamentals-series")
+    series_long = write_shared(series_long, "fundamentals-series")
     at = series_stats_at(series_long, as_of)
     ep = epoch_stats(series_long, f.difficulty, FLAGSHIP_ASSET)
-    stats_ = f.materialize(at.join(ep, "series", "left"), "fundamentals-stats")
+    stats_ = write_shared(at.join(ep, "series", "left"), "fundamentals-stats")
 
     spec_rows = []
     for pos, (m, sv, sc, se) in enumerate(FUNDAMENTAL_ROWS, start=1):
@@ -351,7 +351,7 @@ def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of
     fiat = [
         safe_div(F.lit(_fiat_cap(name)), F.col("SplyCur")).alias(f"parity_{label}") for label, name in MODEL_FIAT_ROWS
     ]
-    return f.materialize(panel.select("*", *fiat), f"model-panel-{asset}")
+    return write_shared(panel.select("*", *fiat), f"model-panel-{asset}")
 
 
 PANEL_VALUES = [
@@ -381,7 +381,7 @@ def scenario_caps(at: DataFrame) -> DataFrame:
 
 
 def scenarios(f: Feeds, as_of: str = AS_OF) -> DataFrame:
-    at = f.materialize(panel_at(model_panel(f, as_of=as_of), as_of), "scenario-at")
+    at = write_shared(panel_at(model_panel(f, as_of=as_of), as_of), "scenario-at")
     future = at.select("SplyExpFut10yr").scalar()
     y = at.select("ten_year_yield").scalar()
     return valuation.scenario_values(scenario_caps(at), future, y)
@@ -430,7 +430,7 @@ VALUATION_SCENARIO_ROWS = [
 
 def valuation_table(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     panel = model_panel(f, as_of=as_of)
-    at = f.materialize(panel_at(panel, as_of), "valuation-at")
+    at = write_shared(panel_at(panel, as_of), "valuation-at")
     targets = valuation_targets_all(f, as_of).where(F.col("asset") == FLAGSHIP_ASSET)
     scen = valuation.scenario_values(
         scenario_caps(at), at.select("SplyExpFut10yr").scalar(), at.select("ten_year_yield").scalar()
@@ -600,9 +600,10 @@ def fundamentals_text(table: DataFrame) -> DataFrame:
 def publish(spark: SparkSession, df: DataFrame, name: str, as_of: str) -> DataFrame:
     """Write a report as CSV (header, one folder per report date) and return it.
 
-    The report is cached first, so writing it and handing it back compute it once.
+    The report is stored first, so writing it and handing it back compute it once.
     """
-    df = df.cache()
+    order = [c for c in ("position", "asset") if c in df.columns]
+    df = write_shared(df, name).orderBy(*order)
     out = df if "report_date" in df.columns else df.withColumn("report_date", _date(as_of))
     write_csv_report(out, fresh_dir(spark, f"report-{name}"))
     return df
