@@ -63,3 +63,24 @@ def single_spaced(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple
     out = data[keep]
     out[SPACE[out]] = 32
     return out, place[begin] - 1, place[end - 1]
+
+
+_FACTOR = 0x9E3779B97F4A7C15
+_INVERSE = pow(_FACTOR, -1, 1 << 64)
+
+
+def _powers(base: int, n: int) -> np.ndarray:
+    out = np.full(n, base, dtype=np.uint64)
+    out[:1] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word's bytes, never zero, the same in every text and task."""
+    terms = (data.astype(np.uint64) + np.uint64(1)) * _powers(_FACTOR, len(data))
+    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(terms, dtype=np.uint64)))
+    out = (sums[end] - sums[begin]) * _powers(_INVERSE, len(data) + 1)[begin]
+    out ^= out >> np.uint64(32)
+    out *= np.uint64(0xD6E8FEB86659FD93)
+    out ^= out >> np.uint64(29)
+    return np.maximum(out, np.uint64(1))
