@@ -64,12 +64,12 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def _rates() -> dict[str, F.Column]:
-    words = F.col("n_words")
+    words = "n_words"
     return {
-        "word_length": F.col("word_chars") / words,
-        "symbols_per_word": F.col("n_symbols") / words,
-        "repeated_line_share": F.col("n_dup_lines") / F.col("_n_lines"),
-        "repeated_word_share": F.col("n_repeat_words") / words,
+        "word_length": F.try_divide("word_chars", words),
+        "symbols_per_word": F.try_divide("n_symbols", words),
+        "repeated_line_share": F.try_divide("n_dup_lines", "_n_lines"),
+        "repeated_word_share": F.try_divide("n_repeat_words", words),
     }
 
 
