@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidemark.operators import timeseries
+from tidemark.operators import feed_quality, timeseries
+from tidemark.plans import jobs, reports
 from tidemark.sources import feeds, tables
 from tidemark.sources.schemas import ONCHAIN_MEASURES, ONCHAIN_SCHEMA, PRICE_BARS_SCHEMA
 
@@ -116,11 +117,75 @@ def test_compaction_keeps_the_resolved_table(spark, tmp_path):
     table = str(tmp_path / "bars")
     key = ["ticker", "venue", "date"]
     day = dt.date(2024, 1, 1)
-    tables.write_load(bars(spark, [("X", "V", day, 1.0, None, T(2024, 1, 2))]), table, "000000000000")
-    tables.write_load(bars(spark, [("Y", "V", day, 5.0, None, T(2024, 1, 2))]), table, "000000000001")
-    name = tables.compact(spark, table, PRICE_BARS_SCHEMA, key, ["loaded_at"])
-    assert name == "000000000001.compacted"
-    tables.write_load(bars(spark, [("X", "V", day, 2.0, None, T(2024, 1, 9))]), table, "000000000002")
-    tables.write_load(bars(spark, [("X", "V", day, 0.5, None, T(2024, 1, 1))]), table, "000000000003")
-    got = {r["ticker"]: r["close"] for r in tables.read_latest(spark, table, PRICE_BARS_SCHEMA, key, ["loaded_at"]).collect()}
-    assert got == {"X": 2.0, "Y": 5.0}
+
+    def add(name, ticker, close, loaded_day):
+        tables.write_load(bars(spark, [(ticker, "V", day, close, None, T(2024, 1, loaded_day))]), table, name)
+
+    def current():
+        rows = tables.read_latest(spark, table, PRICE_BARS_SCHEMA, key, ["loaded_at"]).collect()
+        return {r["ticker"]: r["close"] for r in rows}
+
+    add("landed-x", "X", 1.0, 2)
+    add("landed-y", "Y", 5.0, 2)
+    first = tables.compact(spark, table, PRICE_BARS_SCHEMA, key, ["loaded_at"])
+    assert current() == {"X": 1.0, "Y": 5.0}
+    add("000000000002", "X", 2.0, 9)  # newer data under a name that sorts before the others
+    add("000000000003", "X", 0.5, 1)
+    assert current() == {"X": 2.0, "Y": 5.0}
+    assert tables.compact(spark, table, PRICE_BARS_SCHEMA, key, ["loaded_at"]) != first
+    add("000000000004", "Y", 6.0, 10)
+    assert current() == {"X": 2.0, "Y": 6.0}
+
+
+def test_landing_adds_to_a_stored_table(spark, tmp_path):
+    day, table = dt.date(2024, 1, 1), str(tmp_path / "stored")
+    for root, close, loaded in (("one", 1.0, 2), ("two", 2.0, 9), ("three", 0.5, 3), ("two", 2.0, 9)):
+        bars(spark, [("X", "V", day, close, None, T(2024, 1, loaded))]).write.mode("overwrite").parquet(
+            str(tmp_path / root / "price_bars.parquet")
+        )
+        got = jobs.ingest_price_bars(spark, str(tmp_path / root), table=table)
+    assert [(r["ticker"], r["close"]) for r in got.collect()] == [("X", 2.0)]
+
+
+def test_sentiment_numbers_out_of_range_are_skipped(spark):
+    # Made-up API records for the test.
+    odd = [("NaN", "1704067200"), ("inf", "1704067200"), ("99999999999", "1704067200"), ("5", "NaN"), ("5", "1e300"), ("7", "1704067200")]
+    data = ", ".join(f'{{"value": "{v}", "value_classification": "Fear", "timestamp": "{t}"}}' for v, t in odd)
+    raw = spark.createDataFrame(
+        [(1, T(2024, 1, 1), 200, f'{{"data": [{data}]}}')], "response_id long, fetched_at timestamp, status int, body string"
+    )
+    daily, skipped = feeds.clean_sentiment(raw)
+    assert [(r["date"], r["value"]) for r in daily.collect()] == [(dt.date(2024, 1, 1), 7)]
+    assert skipped.isEmpty()
+
+
+def test_report_dates_coexist(spark, tmp_path):
+    folder = str(tmp_path / "reports")
+    for as_of in ("2024-01-01", "2024-01-02", "2024-01-02"):
+        reports.publish(spark, spark.createDataFrame([(1, as_of)], "position int, text string"), "made", as_of, folder)
+    stored = spark.read.option("header", True).csv(f"{folder}/made")
+    assert sorted((str(r["report_date"]), r["text"]) for r in stored.collect()) == [("2024-01-01",) * 2, ("2024-01-02",) * 2]
+
+
+def test_feed_quality_counts(spark):
+    def row(day, loaded, price):
+        return ("kro", dt.date(2024, 1, day), price, *[1.0] * (len(ONCHAIN_MEASURES) - 1), loaded)
+
+    rows = [
+        row(1, T(2024, 1, 2, 16, 10), 1.0),
+        row(1, T(2024, 1, 2, 16, 10), 1.0),
+        row(2, T(2024, 1, 3, 16, 11), 1.0),
+        row(4, T(2024, 1, 5), 1.0),
+        row(4, T(2024, 1, 6), 2.0),
+        row(5, T(2024, 1, 6), 3.0),
+        row(5, T(2024, 1, 7), float("nan")),
+        row(6, T(2024, 1, 7), None),
+    ]
+    days = feed_quality.delivered_days(spark.createDataFrame(rows, ONCHAIN_SCHEMA))
+    counts = {r["series"]: tuple(r)[2:] for r in feed_quality.quality_counts(days).collect()}
+    assert counts[ONCHAIN_MEASURES[0]] == (5, 1, 2, 1, 1)
+    assert counts[ONCHAIN_MEASURES[1]] == (5, 1, 0, 1, 0)
+    found = feed_quality.affected_days(days).where(F.col("series") == ONCHAIN_MEASURES[0]).collect()
+    assert sorted((r["date"].day, r["problem"]) for r in found) == [
+        (2, "late"), (3, "missing"), (4, "restated"), (5, "null"), (6, "null")
+    ]

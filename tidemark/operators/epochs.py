@@ -16,7 +16,9 @@ from tidemark.functions.columns import (
     safe_div,
     utc_day_of_seconds,
 )
+from tidemark.operators.timeseries import to_long
 from tidemark.session import write_shared
+from tidemark.sources.schemas import ONCHAIN_MEASURES
 
 RETARGET_PERIOD = 2016
 RETARGET_ANCHOR = 800352
@@ -127,9 +129,10 @@ def last_retarget(canon: DataFrame, cutoff: str | None = None) -> DataFrame:
     """(asset, height, retarget_ts, retarget_time, difficulty) of the last retarget block.
 
     The tip is the greatest canonical height with block_time at or before
-    ``cutoff`` (all blocks if None); the block's time moves back 600 s.
+    ``cutoff`` (UTC; all blocks if None); the block's time moves back 600 s.
     """
-    eligible = canon if cutoff is None else canon.where(F.col("block_time") <= F.lit(cutoff).cast("timestamp"))
+    utc = F.from_utc_timestamp(F.lit(cutoff).cast("timestamp"), F.current_timezone())
+    eligible = canon if cutoff is None else canon.where(F.col("block_time") <= utc)
     tips = eligible.groupBy("asset").agg(F.max("height").alias("_tip"))
     targets = tips.select("asset", retarget_height(F.col("_tip")).alias("height"))
     shifted = F.col("timestamp") - F.lit(RETARGET_TIME_SHIFT_SECONDS)
@@ -186,7 +189,7 @@ def retarget_history(canon: DataFrame) -> DataFrame:
     )
 
 
-def _epoch_changes(long_df: DataFrame, epochs: DataFrame, epoch_keys: list[str]) -> DataFrame:
+def _epoch_changes(daily: DataFrame, epochs: DataFrame, epoch_keys: list[str]) -> DataFrame:
     """Change of every series over the daily rows whose UTC midnight lies in [start, end].
 
     ``epochs`` holds (asset, *epoch_keys, start_ts, end_ts).  Each epoch is
@@ -200,7 +203,9 @@ def _epoch_changes(long_df: DataFrame, epochs: DataFrame, epoch_keys: list[str])
         *epoch_keys,
         F.explode(F.when(start_day <= end_day, F.sequence(start_day, end_day))).alias("date"),
     )
-    rows = long_df.join(days, ["asset", "date"])
+    rows = daily.join(days, ["asset", "date"])
+    if "series" not in daily.columns:
+        rows = to_long(rows, ["asset", *epoch_keys], ONCHAIN_MEASURES)
     agg = rows.groupBy("asset", *epoch_keys, "series").agg(
         F.min("date").alias("start_date"),
         F.max("date").alias("end_date"),
@@ -214,15 +219,15 @@ def _epoch_changes(long_df: DataFrame, epochs: DataFrame, epoch_keys: list[str])
     )
 
 
-def epoch_change(long_df: DataFrame, dchange: DataFrame) -> DataFrame:
+def epoch_change(daily: DataFrame, dchange: DataFrame) -> DataFrame:
     """Percent change of every series across each asset's last difficulty period."""
     epochs = dchange.where(F.col("prev_height").isNotNull()).select(
         "asset", F.col("prev_ts").alias("start_ts"), F.col("retarget_ts").alias("end_ts")
     )
-    return _epoch_changes(long_df, epochs, [])
+    return _epoch_changes(daily, epochs, [])
 
 
-def epoch_change_history(long_df: DataFrame, canon: DataFrame) -> DataFrame:
+def epoch_change_history(daily: DataFrame, canon: DataFrame) -> DataFrame:
     """Percent change of every series across every completed difficulty period."""
     rows = _retargets_with_previous(canon).where(F.col("prev_ts").isNotNull())
     epochs = rows.select(
@@ -231,4 +236,4 @@ def epoch_change_history(long_df: DataFrame, canon: DataFrame) -> DataFrame:
         F.col("prev_ts").alias("start_ts"),
         (F.col("timestamp") - F.lit(RETARGET_TIME_SHIFT_SECONDS)).alias("end_ts"),
     )
-    return _epoch_changes(long_df, epochs, ["height"])
+    return _epoch_changes(daily, epochs, ["height"])

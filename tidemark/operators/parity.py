@@ -124,7 +124,7 @@ def market_cap_daily(clean_caps: DataFrame, instruments: DataFrame, start: str,
     as_of (UTC); history is deliberately replaced by that one value.
     """
     stocks = instruments.where(F.col("category") == "stock").select("ticker")
-    end = F.to_timestamp(F.date_add(F.lit(as_of).cast("date"), 1))
+    end = F.timestamp_seconds((F.unix_date(F.lit(as_of).cast("date")) + 1).cast("long") * 86400)
     usable = (
         clean_caps.withColumn("ticker", normalise_ticker("ticker"))
         .join(stocks, "ticker", "left_semi")

@@ -22,12 +22,15 @@ FLAGSHIP_ASSET = "kro"
 class Feeds:
     """Raw feeds of one folder and the cleaned tables derived from them."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, asset: str | None = None):
+        """With ``asset``, network feeds are read for that asset only; market feeds are read whole."""
         self.spark = spark
         self.root = root
+        self.asset = asset
 
     def raw(self, name: str) -> DataFrame:
-        return feeds.read_feed(self.spark, self.root, name)
+        rows = feeds.read_feed(self.spark, self.root, name)
+        return rows if self.asset is None or "asset" not in rows.columns else rows.where(F.col("asset") == self.asset)
 
     # -------------------------------------------------------------- landed tables
 

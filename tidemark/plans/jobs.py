@@ -8,6 +8,8 @@ keyword arguments, so a scheduler can pass its own.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidemark.functions.columns import sign_color
 from tidemark.operators import (
     changes,
     epochs,
+    feed_quality,
     mining,
     onchain,
     parity,
@@ -27,11 +30,13 @@ from tidemark.operators import (
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
 from tidemark.session import fresh_dir, write_shared
 from tidemark.sources import tables
+from tidemark.sources.feeds import parse_sentiment_records, table_path
 from tidemark.sources.schemas import (
     MINER_SCHEMA,
     ONCHAIN_SCHEMA,
     PRICE_BARS_SCHEMA,
 )
+from tidemark.streaming import upserts
 
 AS_OF = "2024-12-31"
 START = "2011-01-01"
@@ -41,41 +46,50 @@ LONG_KEYS = ["asset", "series"]
 # ------------------------------------------------------------------ landing
 
 
-def _land(spark: SparkSession, df: DataFrame, name: str, schema, keys, order) -> DataFrame:
-    """Write ``df`` as one load of a keyed table in a fresh folder and read it back resolved."""
-    table = fresh_dir(spark, name)
-    tables.write_load(df, table, "initial")
-    return tables.read_latest(spark, table, schema, keys, order)
+def _land(df: DataFrame, table: str) -> None:
+    """Add ``df`` to a stored table as a load of its own; reads resolve it against what is there."""
+    tables.write_load(df, table, f"landed-{uuid.uuid4().hex}")
+
 
+def ingest_onchain(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Landed on-chain feed: one current row per (asset, time).
 
-def ingest_onchain(spark: SparkSession, root: str) -> DataFrame:
-    """Landed on-chain feed: one current row per (asset, time)."""
-    clean = Feeds(spark, root).onchain
-    return _land(spark, clean, "onchain_daily", ONCHAIN_SCHEMA, ["asset", "time"], ["loaded_at"])
+    Landing jobs add to the stored ``table`` if given one, and start a new
+    table otherwise.
+    """
+    table = table or fresh_dir(spark, "onchain_daily")
+    _land(Feeds(spark, root).onchain, table)
+    return tables.read_latest(spark, table, ONCHAIN_SCHEMA, ["asset", "time"], ["loaded_at"])
 
 
-def ingest_price_bars(spark: SparkSession, root: str) -> DataFrame:
+def ingest_price_bars(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Landed vendor bars: the latest delivery per (ticker, venue, date)."""
-    clean = Feeds(spark, root).price_bars
-    return _land(spark, clean, "price_bars", PRICE_BARS_SCHEMA, ["ticker", "venue", "date"], ["loaded_at"])
+    table = table or fresh_dir(spark, "price_bars")
+    _land(Feeds(spark, root).price_bars, table)
+    return tables.read_latest(spark, table, PRICE_BARS_SCHEMA, ["ticker", "venue", "date"], ["loaded_at"])
 
 
-def ingest_miner_daily(spark: SparkSession, root: str) -> DataFrame:
+def ingest_miner_daily(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Landed miner sheet: one row per (asset, time)."""
-    clean = Feeds(spark, root).miner
-    table = fresh_dir(spark, "miner_daily")
-    tables.write_load(clean, table, "initial")
+    table = table or fresh_dir(spark, "miner_daily")
+    _land(Feeds(spark, root).miner, table)
     return tables.read_loads(spark, table, MINER_SCHEMA).dropDuplicates(["asset", "time"])
 
 
-def ingest_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def ingest_sentiment(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Daily market-mood index from raw API responses; skipped responses go to a side table."""
-    feeds_ = Feeds(spark, root)
-    daily, skipped = feeds_.sentiment_and_skipped
-    table = fresh_dir(spark, "sentiment")
-    skipped.write.mode("overwrite").parquet(f"{table}/skipped")
-    daily.write.mode("overwrite").parquet(f"{table}/daily")
-    return spark.read.parquet(f"{table}/daily").select("date", "value", "classification", "response_id")
+    table = table or fresh_dir(spark, "sentiment")
+    records, skipped = parse_sentiment_records(Feeds(spark, root).raw("sentiment_responses"))
+    _land(skipped, f"{table}/skipped")
+    _land(records.select(*upserts.RECORDS_SCHEMA.fieldNames()), f"{table}/records")
+    return upserts.read_sentiment_table(spark, table)
+
+
+def onchain_quality(spark: SparkSession, root: str, affected: str | None = None) -> DataFrame:
+    """Missing, null, late and restated days of every asset and measure; each such day is listed in ``affected``."""
+    days = write_shared(feed_quality.delivered_days(Feeds(spark, root).raw("onchain_daily")), "delivered-days")
+    feed_quality.affected_days(days).write.mode("append").parquet(affected or fresh_dir(spark, "affected-days"))
+    return feed_quality.quality_counts(days)
 
 
 def sentiment_skipped(spark: SparkSession, root: str) -> DataFrame:
@@ -83,13 +97,14 @@ def sentiment_skipped(spark: SparkSession, root: str) -> DataFrame:
     return Feeds(spark, root).sentiment_and_skipped[1]
 
 
-def ingest_cap_snapshots(spark: SparkSession, root: str) -> DataFrame:
+def ingest_cap_snapshots(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Market-cap snapshots with normalised tickers; unknown tickers go to quarantine."""
     clean, quarantine = Feeds(spark, root).caps_and_quarantine
-    table = fresh_dir(spark, "cap_snapshots")
-    quarantine.write.mode("overwrite").parquet(f"{table}/quarantine")
-    clean.write.mode("overwrite").parquet(f"{table}/clean")
-    return spark.read.parquet(f"{table}/clean").select("ticker", "captured_at", "market_cap")
+    table = table or fresh_dir(spark, "cap_snapshots")
+    _land(quarantine, f"{table}/quarantine")
+    _land(clean, f"{table}/clean")
+    stored = tables.read_loads(spark, f"{table}/clean", clean.schema)
+    return stored.groupBy("ticker", "captured_at").agg(F.max("market_cap").alias("market_cap"))
 
 
 def cap_snapshots_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -132,11 +147,15 @@ def complete_cases(spark: SparkSession, root: str) -> DataFrame:
     return timeseries.complete_cases(f.resampled_for(tickers), f.role_tickers())
 
 
-def snapshot_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def snapshot_as_of(spark: SparkSession, root: str, as_of: str = AS_OF, missing: str | None = None) -> DataFrame:
+    """Every series' value at ``as_of``; assets without that date are written to the folder ``missing``."""
+    missing = missing or fresh_dir(spark, "assets-missing")
+    assets_missing_as_of(spark, root, as_of).write.mode("append").parquet(missing)
     return timeseries.snapshot_as_of(Feeds(spark, root).long, as_of, LONG_KEYS)
 
 
 def assets_missing_as_of(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Assets whose calendar does not include ``as_of``, with their last date."""
     return timeseries.assets_missing_date(Feeds(spark, root).long, as_of)
 
 
@@ -331,7 +350,7 @@ def mining_models(spark: SparkSession, root: str) -> DataFrame:
 
 def metal_market_caps(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
-    return parity.metal_market_caps(f.resampled, f.instruments)
+    return parity.metal_market_caps(f.resampled_for(f.tickers_with_roles(["gold", "silver"])), f.instruments)
 
 
 def cap_breakdown(spark: SparkSession, root: str) -> DataFrame:
@@ -339,8 +358,7 @@ def cap_breakdown(spark: SparkSession, root: str) -> DataFrame:
 
 
 def metal_parity_price(spark: SparkSession, root: str) -> DataFrame:
-    f = Feeds(spark, root)
-    return parity.metal_parity_price(f.dense, parity.metal_market_caps(f.resampled, f.instruments))
+    return parity.metal_parity_price(Feeds(spark, root).dense, write_shared(metal_market_caps(spark, root), "metal-caps"))
 
 
 def fiat_parity_price(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +382,7 @@ def missing_tickers(spark: SparkSession, root: str, start: str = START) -> DataF
     f = Feeds(spark, root)
     priced = f.raw("price_bars").where(
         F.col("close").isNotNull() & ~F.isnan("close") & (F.col("date") >= F.lit(start).cast("date"))
-    ).select("ticker")
+    ).select("ticker").distinct()
     return f.instruments.join(priced, "ticker", "left_anti").select("ticker", "category")
 
 
@@ -389,12 +407,12 @@ def retarget_history(spark: SparkSession, root: str) -> DataFrame:
 
 def epoch_change(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
-    return epochs.epoch_change(f.long, f.difficulty)
+    return epochs.epoch_change(f.dense, f.difficulty)
 
 
 def epoch_change_history(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
-    return epochs.epoch_change_history(f.long, f.canonical)
+    return epochs.epoch_change_history(f.dense, f.canonical)
 
 
 # ------------------------------------------------------------------ valuation and reports
@@ -409,14 +427,14 @@ def valuation_targets(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
 def scenario_values(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     from tidemark.plans import reports
 
-    return reports.scenarios(Feeds(spark, root), as_of)
+    return reports.scenarios(Feeds(spark, root, FLAGSHIP_ASSET), as_of)
 
 
-def network_summary_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def network_summary_report(spark: SparkSession, root: str, as_of: str = AS_OF, folder: str | None = None) -> DataFrame:
     from tidemark.plans import reports
 
     df = reports.network_summary(Feeds(spark, root), as_of)
-    return reports.publish(spark, df, "network_summary", as_of)
+    return reports.publish(spark, df, "network_summary", as_of, folder)
 
 
 def headline_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -425,16 +443,16 @@ def headline_metrics(spark: SparkSession, root: str, as_of: str = AS_OF) -> Data
     return reports.headline_metrics(reports.network_summary(Feeds(spark, root), as_of))
 
 
-def performance_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def performance_report(spark: SparkSession, root: str, as_of: str = AS_OF, folder: str | None = None) -> DataFrame:
     from tidemark.plans import reports
 
-    return reports.publish(spark, reports.performance(Feeds(spark, root), as_of), "performance", as_of)
+    return reports.publish(spark, reports.performance(Feeds(spark, root), as_of), "performance", as_of, folder)
 
 
-def fundamentals_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def fundamentals_report(spark: SparkSession, root: str, as_of: str = AS_OF, folder: str | None = None) -> DataFrame:
     from tidemark.plans import reports
 
-    return reports.publish(spark, reports.fundamentals(Feeds(spark, root), as_of), "fundamentals", as_of)
+    return reports.publish(spark, reports.fundamentals(Feeds(spark, root), as_of), "fundamentals", as_of, folder)
 
 
 def performance_report_text(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -451,57 +469,62 @@ def fundamentals_report_text(spark: SparkSession, root: str, as_of: str = AS_OF)
     return reports.fundamentals_text(reports.fundamentals(Feeds(spark, root), as_of))
 
 
-def valuation_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def valuation_report(spark: SparkSession, root: str, as_of: str = AS_OF, folder: str | None = None) -> DataFrame:
     from tidemark.plans import reports
 
-    return reports.publish(spark, reports.valuation_table(Feeds(spark, root), as_of), "valuation", as_of)
+    return reports.publish(spark, reports.valuation_table(Feeds(spark, root, FLAGSHIP_ASSET), as_of), "valuation", as_of, folder)
 
 
-def model_report(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+def model_report(spark: SparkSession, root: str, as_of: str = AS_OF, folder: str | None = None) -> DataFrame:
     from tidemark.plans import reports
 
-    return reports.publish(spark, reports.model_table(Feeds(spark, root), as_of), "model", as_of)
+    return reports.publish(spark, reports.model_table(Feeds(spark, root, FLAGSHIP_ASSET), as_of), "model", as_of, folder)
 
 
-# ------------------------------------------------------------------ streaming maintenance
+def valuation_report_text(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The valuation table as display text: dollars, percentages and sign colours."""
+    from tidemark.plans import reports
+
+    return reports.valuation_text(reports.valuation_table(Feeds(spark, root, FLAGSHIP_ASSET), as_of))
+
 
+def model_report_text(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The model table as display text: every value a grouped whole number."""
+    from tidemark.plans import reports
+
+    table = reports.model_table(Feeds(spark, root, FLAGSHIP_ASSET), as_of)
+    return table.select("position", "model", formatting.as_float("value").alias("text")).orderBy("position")
+
+
+# ------------------------------------------------------------------ streaming maintenance
 
-def _stream_job(spark: SparkSession, root: str, feed: str, name: str, start, read) -> DataFrame:
-    from tidemark.sources.feeds import table_path
-    from tidemark.streaming import upserts
 
-    table, checkpoint = upserts.run_folders(fresh_dir(spark, name))
+def _stream_job(spark: SparkSession, root: str, feed: str, name: str, start, read, folder: str | None) -> DataFrame:
+    """Take in what is new in the feed since the last run with the same ``folder``, and read the table."""
+    table, checkpoint = upserts.run_folders(folder or fresh_dir(spark, name))
     start(spark, table_path(root, feed), table, checkpoint)
     return read(spark, table)
 
 
-def onchain_stream_upsert(spark: SparkSession, root: str) -> DataFrame:
+def onchain_stream_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """On-chain table maintained from the feed read as a stream."""
-    from tidemark.streaming import upserts
-
     return _stream_job(spark, root, "onchain_daily", "onchain-stream",
-                       upserts.start_onchain_upsert, upserts.read_onchain_table)
+                       upserts.start_onchain_upsert, upserts.read_onchain_table, folder)
 
 
-def price_bars_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+def price_bars_stream_latest(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Latest bar per (ticker, venue, date) maintained from the vendor stream."""
-    from tidemark.streaming import upserts
-
     return _stream_job(spark, root, "price_bars", "price-bars-stream",
-                       upserts.start_price_bars_upsert, upserts.read_price_bars_table)
+                       upserts.start_price_bars_upsert, upserts.read_price_bars_table, folder)
 
 
-def sentiment_stream_daily(spark: SparkSession, root: str) -> DataFrame:
+def sentiment_stream_daily(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Daily market-mood table maintained from the API response stream."""
-    from tidemark.streaming import upserts
-
     return _stream_job(spark, root, "sentiment_responses", "sentiment-stream",
-                       upserts.start_sentiment_daily, upserts.read_sentiment_table)
+                       upserts.start_sentiment_daily, upserts.read_sentiment_table, folder)
 
 
-def blocks_stream_difficulty(spark: SparkSession, root: str) -> DataFrame:
+def blocks_stream_difficulty(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Latest retarget and its change per asset from block headers read as a stream."""
-    from tidemark.streaming import upserts
-
     return _stream_job(spark, root, "blocks", "blocks-stream",
-                       upserts.start_blocks_landing, upserts.read_blocks_difficulty)
+                       upserts.start_blocks_landing, upserts.read_blocks_difficulty, folder)

@@ -594,16 +594,31 @@ def fundamentals_text(table: DataFrame) -> DataFrame:
     ).orderBy("position")
 
 
+def valuation_text(table: DataFrame) -> DataFrame:
+    """The valuation table as display text, with a sign colour for each change and gap."""
+    gaps = ["gap_to_buy", "gap_to_model", "gap_to_sell"]
+    prices = ["price", "buy_target", "sell_target"]
+    return table.select(
+        "position",
+        "model",
+        formatting.as_currency("model_price").alias("model_price"),
+        formatting.as_percentage("epoch_change_pct").alias("epoch_change_pct"),
+        *[formatting.as_currency(c).alias(c) for c in prices],
+        *[formatting.as_fraction_percentage(c).alias(c) for c in gaps],
+        *[sign_color(c).alias(f"{c}_color") for c in ["epoch_change_pct", *gaps]],
+    ).orderBy("position")
+
+
 # ------------------------------------------------------------------ publishing
 
 
-def publish(spark: SparkSession, df: DataFrame, name: str, as_of: str) -> DataFrame:
-    """Write a report as CSV (header, one folder per report date) and return it.
+def publish(spark: SparkSession, df: DataFrame, name: str, as_of: str, folder: str | None = None) -> DataFrame:
+    """Write a report as CSV (header, one folder per report date) under ``folder`` and return it.
 
     The report is stored first, so writing it and handing it back compute it once.
     """
     order = [c for c in ("position", "asset") if c in df.columns]
     df = write_shared(df, name).orderBy(*order)
     out = df if "report_date" in df.columns else df.withColumn("report_date", _date(as_of))
-    write_csv_report(out, fresh_dir(spark, f"report-{name}"))
+    write_csv_report(out, f"{folder}/{name}" if folder else fresh_dir(spark, f"report-{name}"))
     return df

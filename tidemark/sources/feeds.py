@@ -122,6 +122,11 @@ def split_cap_snapshots(raw: DataFrame, instruments: DataFrame) -> tuple[DataFra
 # ---------------------------------------------------------------- sentiment API
 
 
+#: Accepted timestamps (years 1970 to 9999) and values; the comparison also drops NaN and infinities.
+SENTIMENT_SECONDS = (0.0, 253402300799.0)
+SENTIMENT_VALUES = (-2147483648.0, 2147483647.0)
+
+
 def parse_sentiment_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse API responses into daily records and a list of skipped responses.
 
@@ -152,7 +157,7 @@ def parse_sentiment_records(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.trim("rec.value").try_cast("double").alias("_value"),
             F.initcap(F.lower(F.trim("rec.value_classification"))).alias("classification"),
         )
-        .where(F.col("_ts").isNotNull() & F.col("_value").isNotNull())
+        .where(F.col("_ts").between(*SENTIMENT_SECONDS) & F.col("_value").between(*SENTIMENT_VALUES))
         .select(
             F.date_from_unix_date(F.floor(F.col("_ts") / 86400).cast("int")).alias("date"),
             F.col("_value").cast("int").alias("value"),
