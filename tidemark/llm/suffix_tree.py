@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.unigram import count_words, score_words
-from tidemark.llm.words import LOWER, blocks, single_spaced, text_bytes, word_spans
+from tidemark.llm.words import LOWER, Tally, blocks, single_spaced, text_bytes, word_spans
 from tidemark.session import write_shared
 
 #: Longest context, in characters.
 DEPTH = 5
 #: Contexts up to this length are looked up in a table of all contexts; the kept longer ones by search.
-TABLE_DEPTH = 4
+TABLE_DEPTH = 3
 #: Symbols: the end of a text (0), any rare character (1), a space (2) and the most frequent characters.
 SYMBOLS = 64
 END, OTHER, GAP = 0, 1, 2
@@ -88,13 +88,12 @@ def _count_grams(docs: DataFrame, signs: list[int], text_col: str) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = Alphabet(signs).table
-        keys, counts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-        for part in blocks(batches, text_col, 1 << 22):
+        tally = Tally()
+        for part in blocks(batches, text_col):
             codes, begins = _code_points(part.column(text_col))
             symbols = table[codes].astype(np.int64)
-            own, n = np.unique(_contexts(symbols, begins) * SYMBOLS + symbols, return_counts=True)
-            keys, place = np.unique(np.concatenate((keys, own)), return_inverse=True)
-            counts = np.bincount(place, np.concatenate((counts, n)), len(keys)).astype(np.int64)
+            tally.add(_contexts(symbols, begins) * SYMBOLS + symbols)
+        keys, counts = tally.merged()
         yield pa.RecordBatch.from_arrays(
             [pa.array(keys // SYMBOLS), pa.array(keys % SYMBOLS), pa.array(counts)], ["context", "symbol", "n"]
         )

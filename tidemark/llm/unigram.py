@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import LOWER, blocks, text_bytes, word_hashes, word_spans
+from tidemark.llm.words import LOWER, Tally, blocks, text_bytes, word_hashes, word_spans
 from tidemark.session import write_shared
 
 #: Stands for the end of a text among the words' hashes.
@@ -35,18 +35,17 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, counts, texts = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), 0
-        for part in blocks(batches, text_col, 1 << 22):
-            own, n = np.unique(_hashes(part.column(text_col))[0], return_counts=True)
-            words, place = np.unique(np.concatenate((words, own)), return_inverse=True)
-            counts = np.bincount(place, np.concatenate((counts, n)), len(words)).astype(np.int64)
+        tally, texts = Tally(), 0
+        for part in blocks(batches, text_col):
+            tally.add(_hashes(part.column(text_col))[0])
             texts += part.num_rows
-            if len(words) > GATHERED:
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], ["word", "n"])
-                words, counts = words[:0], counts[:0]
+            if tally.held > GATHERED:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in tally.merged()], ["word", "n"])
+                tally = Tally()
         if texts:
-            out = np.append(words, END), np.append(counts, texts)
-            yield pa.RecordBatch.from_arrays([pa.array(out[0]), pa.array(out[1])], ["word", "n"])
+            words, counts = tally.merged()
+            columns = [pa.array(np.append(words, END)), pa.array(np.append(counts, texts))]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
     return docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 

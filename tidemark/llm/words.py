@@ -84,3 +84,29 @@ def word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndar
     out *= np.uint64(0xD6E8FEB86659FD93)
     out ^= out >> np.uint64(29)
     return np.maximum(out, np.uint64(1))
+
+
+class Tally:
+    """Counts of 64-bit keys, merged only once many have come together, so that adding stays cheap."""
+
+    def __init__(self, merge_at: int = 1_000_000):
+        self.merge_at, self.held = merge_at, 0
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray) -> None:
+        self.parts.append(np.unique(keys, return_counts=True))
+        self.held += len(self.parts[-1][0])
+        if self.held > self.merge_at:
+            self.merge_at = max(self.merge_at, 2 * len(self.merged()[0]))
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct keys and their counts so far."""
+        if len(self.parts) != 1:
+            keys = np.concatenate([np.zeros(0, dtype=np.int64), *(k for k, _ in self.parts)])
+            counts = np.concatenate([np.zeros(0, dtype=np.int64), *(n for _, n in self.parts)])
+            order = np.argsort(keys)
+            keys, counts = keys[order], counts[order]
+            first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+            self.parts = [(keys[first], np.add.reduceat(counts, first) if len(first) else counts)]
+            self.held = len(first)
+        return self.parts[0]
