@@ -17,7 +17,7 @@ from tidemark.session import write_shared
 DEPTH = 5
 #: Contexts up to this length are looked up in a table of all contexts; the kept longer ones by search.
 TABLE_DEPTH = 3
-#: Symbols: the end of a text (0), any rare character (1), a space (2) and the most frequent characters.
+#: Symbols, a power of two: the end of a text (0), any rare character (1), a space (2) and the most frequent characters.
 SYMBOLS = 64
 END, OTHER, GAP = 0, 1, 2
 #: Code points that a rare character may be.
@@ -61,10 +61,13 @@ class Alphabet:
 def _contexts(symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """For each symbol the DEPTH symbols before it in its text, packed; before the begin stands END."""
     packed = np.zeros(len(symbols), dtype=np.int64)
-    since = np.arange(len(symbols)) - np.repeat(begins[:-1], np.diff(begins))
-    for back in range(1, DEPTH + 1):
-        before = np.concatenate((np.zeros(back, dtype=np.int64), symbols[:-back]))[: len(symbols)]
-        packed += np.where(since >= back, before, END) * SYMBOLS ** (back - 1)
+    for back in range(DEPTH, 0, -1):
+        packed *= SYMBOLS
+        packed[back:] += symbols[:-back]
+    for since in range(DEPTH):  # near a text's begin, forget the text before it
+        at = begins[:-1] + since
+        at = at[at < begins[1:]]
+        packed[at] &= SYMBOLS**since - 1
     return packed
 
 
@@ -125,6 +128,8 @@ class Tree:
             chances = (counts + kinds * shorter) / (n + kinds)
             gain = (counts * np.log2(chances / shorter)).sum(axis=1)
             kept = (n[:, 0] >= LEAST_SHARE * total) & (gain >= LEAST_GAIN)
+            if depth > TABLE_DEPTH + 1:
+                kept &= np.isin(contexts & (SYMBOLS ** (depth - 1) - 1), self.longer[-1][0])
             numbers = len(self.chances) + np.arange(kept.sum(), dtype=np.int32)
             if depth <= TABLE_DEPTH:
                 self.table = np.tile(self.table, SYMBOLS)
@@ -137,12 +142,16 @@ class Tree:
 
     def states(self, contexts: np.ndarray) -> np.ndarray:
         """The distribution of the longest kept suffix of each packed context."""
-        out = self.table[contexts % len(self.table)]
+        out = self.table[contexts & (len(self.table) - 1)]
+        at = np.arange(len(contexts))
         for depth, (kept, numbers) in enumerate(self.longer, TABLE_DEPTH + 1):
-            if len(kept):
-                own = contexts % SYMBOLS**depth
-                at = np.minimum(np.searchsorted(kept, own), len(kept) - 1)
-                out = np.where(kept[at] == own, numbers[at], out)
+            if not len(kept):
+                break
+            own = contexts[at] & (SYMBOLS**depth - 1)
+            place = np.minimum(np.searchsorted(kept, own), len(kept) - 1)
+            found = kept[place] == own
+            at = at[found]  # a longer context is kept only along with its suffixes
+            out[at] = numbers[place[found]]
         return out
 
 
