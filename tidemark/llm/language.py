@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -30,7 +31,7 @@ def _features(word: str, lexicon: dict[str, int]) -> list[int]:
     framed = f"<{word}>"
     parts = [f"w{word}", f"l{lexicon.get(word, '')}"]
     parts += [f"p{word[:n]}" for n in (1, 2, 3)] + [f"s{word[-n:]}" for n in (1, 2, 3)]
-    parts += [framed[i : i + n] for n in (2, 3) for i in range(min(len(framed), 40) - n + 1)]
+    parts += [framed[i : i + 3] for i in range(min(len(framed), 40) - 2)]
     return [crc32(p.encode("utf-8", "replace")) % BUCKETS for p in parts]
 
 
@@ -88,6 +89,7 @@ class _Words(dict):
         self.model = model
         self.scores = np.zeros((REMEMBERED, len(model.languages)), dtype=np.float32)
         self.used = 1
+        self.pending: list[list[int]] = []  # features of the latest rows, not yet scored
 
     def __missing__(self, word: str) -> int:
         row = 0
@@ -95,10 +97,19 @@ class _Words(dict):
             row, self.used = self.used, self.used + 1
             if row == len(self.scores):
                 self.scores = np.concatenate((self.scores, np.zeros_like(self.scores)))
-            self.scores[row] = self.model.weights[_features(word, self.model.lexicon)].sum(axis=0)
+            self.pending.append(_features(word, self.model.lexicon))
         self[word] = row
         return row
 
+    def scored(self) -> np.ndarray:
+        """The table, with the words met since the last call scored at once."""
+        if self.pending:
+            starts = np.cumsum([0, *map(len, self.pending[:-1])])
+            flat = np.fromiter(chain.from_iterable(self.pending), dtype=np.int64)
+            self.scores[self.used - len(self.pending) : self.used] = np.add.reduceat(self.model.weights[flat], starts)
+            self.pending = []
+        return self.scores
+
     def forget(self) -> None:
         """Start afresh once the table is full; called between blocks, whose rows are still in use."""
         if self.used >= REMEMBERED:
@@ -203,13 +214,13 @@ def _label(model: Model, texts: list[str]) -> tuple[pa.Array, pa.Array, pa.Array
     chances, lettered = np.zeros((first[-1], k)), np.zeros(first[-1], dtype=bool)
     if k and first[-1]:
         model.words.forget()
-        rows = np.fromiter((r for w in words for r in map(model.words.__getitem__, w)), dtype=np.int64, count=first[-1])
+        rows = np.fromiter(map(model.words.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=first[-1])
         lettered = rows > 0
         place = np.arange(first[-1]) - np.repeat(first[:-1], many)
         windows = -(-many // WINDOW)
         row = np.repeat(np.cumsum(windows) - windows, many) + place // WINDOW
         emission, real = np.ones((windows.sum(), WINDOW, k)), np.zeros((windows.sum(), WINDOW), dtype=bool)
-        emission[row, place % WINDOW] = _emission(model.words.scores[rows])
+        emission[row, place % WINDOW] = _emission(model.words.scored()[rows])
         real[row, place % WINDOW] = True
         chances = _forward_backward(emission, model.moves, real)[0][row, place % WINDOW]
     sums = np.concatenate((np.zeros((1, k)), np.cumsum(chances * lettered[:, None], axis=0)))
