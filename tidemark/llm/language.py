@@ -113,7 +113,8 @@ class _Words(dict):
     def forget(self) -> None:
         """Start afresh once the table is full; called between blocks, whose rows are still in use."""
         if self.used >= REMEMBERED:
-            self.__init__(self.model)
+            self.clear()
+            self.used = 1
 
 
 def _train(texts: list[tuple[str, str]], rounds: int = 4, rate: float = 0.5) -> Model:
