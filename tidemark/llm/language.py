@@ -173,9 +173,12 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
     their hash, with SAMPLE_WORDS neighbouring words of each.
     """
     labelled = docs.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sizes = labelled.groupBy(lang_col).agg(F.count("*").alias("_n"))
-    chosen = labelled.join(sizes, lang_col).withColumn("_hash", F.xxhash64(text_col))
-    chosen = chosen.where(F.pmod("_hash", F.lit(1_000_003)) * F.col("_n") < F.lit(1_000_003 * SAMPLE_TEXTS))
+    sizes = labelled.groupBy(lang_col).count().collect()  # a row a language, as many as the model has labels
+    if not sizes:
+        return _train([])
+    size = F.element_at(F.create_map(*[F.lit(v) for row in sizes for v in row]), F.col(lang_col))
+    chosen = labelled.withColumn("_hash", F.xxhash64(text_col))
+    chosen = chosen.where(F.pmod("_hash", F.lit(1_000_003)) * size < F.lit(1_000_003 * SAMPLE_TEXTS))
     words = F.split(text_col, r"\s+")
     begin = F.pmod(F.col("_hash"), F.greatest(F.size(words) - SAMPLE_WORDS, F.lit(1))).cast("int") + 1
     excerpt = F.array_join(F.slice(words, begin, SAMPLE_WORDS), " ")
