@@ -126,7 +126,7 @@ def scan(
     probability 1.
     """
     known_words = write_shared(dictionary(docs, text_col), "dictionary")
-    found = candidates(docs, id_col, text_col, path_col)
+    found = write_shared(candidates(docs, id_col, text_col, path_col), "candidates")
     columns = [id_col, "position", "value", "before", "after", "path"]
     model = train(findings, known_words)
     if model is None:
