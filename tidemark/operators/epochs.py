@@ -7,7 +7,7 @@ every mined asset.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import (
@@ -16,6 +16,7 @@ from tidemark.functions.columns import (
     safe_div,
     utc_day_of_seconds,
 )
+from tidemark.operators.rolling import rolling_mean_col
 from tidemark.operators.timeseries import to_long
 from tidemark.session import write_shared
 from tidemark.sources.schemas import ONCHAIN_MEASURES
@@ -237,3 +238,72 @@ def epoch_change_history(daily: DataFrame, canon: DataFrame) -> DataFrame:
         (F.col("timestamp") - F.lit(RETARGET_TIME_SHIFT_SECONDS)).alias("end_ts"),
     )
     return _epoch_changes(daily, epochs, ["height"])
+
+
+def next_retarget_forecast(canon: DataFrame) -> DataFrame:
+    """When each asset's running difficulty period will end, and the change to expect then.
+
+    The blocks since the last retarget set the pace.  Difficulty then moves by
+    the ratio of the block interval that the last retarget aimed at to that
+    pace.  Assets without two retargets have no row; a tip that is itself a
+    retarget, or header times that run backwards, leave the pace NULL.
+    """
+    tips = canon.groupBy("asset").agg(F.max("height").alias("tip"), F.max_by("timestamp", "height").alias("tip_ts"))
+    last = _retargets_with_previous(canon).where(F.col("prev_ts").isNotNull())
+    rows = tips.withColumn("height", retarget_height(F.col("tip"))).join(last, ["asset", "height"])
+    period = (F.col("timestamp") - F.col("prev_ts")) / F.lit(RETARGET_PERIOD)
+    pace = safe_div((F.col("tip_ts") - F.col("timestamp")).cast("double"), (F.col("tip") - F.col("height")).cast("double"))
+    rows = rows.select(
+        "asset",
+        (F.col("height") + RETARGET_PERIOD).alias("next_height"),
+        (F.col("height") + RETARGET_PERIOD - F.col("tip")).alias("blocks_left"),
+        safe_div(period * F.col("difficulty"), F.col("prev_difficulty")).alias("target_seconds"),
+        F.when(pace > 0, pace).alias("pace_seconds"),
+        "tip_ts",
+    )
+    return rows.select(
+        *[c for c in rows.columns if c != "tip_ts"],
+        (F.col("tip_ts") + F.col("blocks_left") * F.col("pace_seconds")).alias("expected_ts"),
+        (F.lit(100.0) * (safe_div(F.col("target_seconds"), F.col("pace_seconds")) - 1)).alias("expected_change_pct"),
+    )
+
+
+def epoch_summary_history(daily: DataFrame, canon: DataFrame) -> DataFrame:
+    """Supply, hash rate, difficulty, price and cap at the end of every completed difficulty period.
+
+    Network values are the latest known on the day the period ended.  A
+    period that ended after the asset's last day takes that day's; one
+    before its first day has NULLs.
+    """
+    history = Window.partitionBy("asset").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
+    values = {"supply": "SplyCur", "hashrate_7d": "_mean", "price": "PriceUSD", "market_cap": "CapMrktCurUSD"}
+    filled = daily.withColumn("_mean", rolling_mean_col("HashRate", 7, ["asset"])).select(
+        "asset", "date", *[F.last(c, ignorenulls=True).over(history).alias(name) for name, c in values.items()]
+    )
+    change = F.lit(100.0) * safe_div(F.col("difficulty") - F.col("prev_difficulty"), F.col("prev_difficulty"))
+    periods = _retargets_with_previous(canon).where(F.col("prev_ts").isNotNull()).select(
+        "asset",
+        F.col("height").alias("retarget_height"),
+        utc_day_of_seconds(F.col("timestamp") - RETARGET_TIME_SHIFT_SECONDS).alias("report_date"),
+        "difficulty",
+        change.alias("difficulty_change_pct"),
+    )
+    ends = daily.groupBy("asset").agg(F.max("date").alias("_last"))
+    dated = periods.join(ends, "asset", "left").withColumn("date", F.least("report_date", "_last"))
+    prices = daily.select("asset", F.lit("PriceUSD").alias("series"), "date", F.col("PriceUSD").alias("value"))
+    moves = epoch_change_history(prices, canon).select(
+        "asset", F.col("height").alias("retarget_height"), F.col("change_pct").alias("epoch_price_change_pct")
+    )
+    return dated.join(filled, ["asset", "date"], "left").join(moves, ["asset", "retarget_height"], "left").select(
+        "asset",
+        "retarget_height",
+        "report_date",
+        "supply",
+        "hashrate_7d",
+        "difficulty",
+        "difficulty_change_pct",
+        "price",
+        "market_cap",
+        safe_div(F.lit(1e8), F.col("price")).alias("sats_per_dollar"),
+        "epoch_price_change_pct",
+    )

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import null_if_nan
+from tidemark.functions.columns import null_if_nan, safe_div
 from tidemark.sources.schemas import ONCHAIN_MEASURES
 
 #: Seconds after midnight UTC of the next day at which the daily report runs.
@@ -59,3 +59,52 @@ def affected_days(days: DataFrame) -> DataFrame:
     calendar = spans.select("asset", "series", F.explode("all").alias("date"))
     missing = calendar.join(days, ["asset", "series", "date"], "left_anti").withColumn("problem", F.lit("missing"))
     return wrong.unionByName(missing)
+
+
+def published_values(raw: DataFrame) -> DataFrame:
+    """(asset, series, date, published_value): what each day's report knew, where it knew anything.
+
+    A delivery is current from the first report after its arrival until the
+    next delivery of its day.  A report shows the latest day with a current
+    value.  No day is looked at beyond the next one that had its value in
+    time and never lost it, so a value is repeated only over real gaps.
+    """
+    first_report = f"(unix_micros(loaded_at) - {REPORT_SECONDS}000000 + 86399999999) div 86400000000 - 1"
+    deliveries = raw.dropDuplicates(["asset", "time", "loaded_at"]).select(
+        "asset",
+        F.unix_date("time").alias("day"),
+        F.expr(first_report).cast("int").alias("known"),
+        "loaded_at",
+        *[null_if_nan(m).alias(m) for m in ONCHAIN_MEASURES],
+    )
+    of_day = Window.partitionBy("asset", "day").orderBy("loaded_at")
+    deliveries = deliveries.withColumns(
+        {"replaced": F.lead("known").over(of_day), "first_known": F.first("known").over(of_day)}
+    ).drop("loaded_at")
+    ids = ["asset", "day", "known", "replaced", "first_known"]
+    rows = deliveries.unpivot(ids, ONCHAIN_MEASURES, "series", "value")
+    series = Window.partitionBy("asset", "series")
+    always = F.min(F.col("value").isNotNull()).over(Window.partitionBy("asset", "series", "day"))
+    rows = rows.withColumns({"_always": always, "_end": F.max("day").over(series)})
+    sure = F.when(F.col("_always") & (F.col("first_known") <= F.col("day")), F.col("day"))
+    later = series.orderBy(F.desc("day")).rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_sure", F.min(sure).over(later)).where(F.col("value").isNotNull())
+    first, last = F.greatest("day", "known"), F.least(F.col("replaced") - 1, F.col("_sure") - 1, "_end")
+    shown = rows.where(first <= last).select("asset", "series", "day", "value", F.explode(F.sequence(first, last)).alias("on"))
+    return shown.groupBy("asset", "series", F.date_from_unix_date("on").alias("date")).agg(
+        F.max_by("value", "day").alias("published_value")
+    )
+
+
+def published_revisions(filled: DataFrame, raw: DataFrame) -> DataFrame:
+    """Days whose published value differs from ``filled``, the forward-filled values known now."""
+    rows = filled.join(published_values(raw), ["asset", "series", "date"], "left")
+    published, current = F.col("published_value"), F.col("value_filled")
+    return rows.where(~published.eqNullSafe(current)).select(
+        "asset",
+        "series",
+        "date",
+        "published_value",
+        current.alias("current_value"),
+        (F.lit(100.0) * safe_div(current - published, published)).alias("change_pct"),
+    )

@@ -13,7 +13,7 @@ Fixed values (stated once, here):
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_div
@@ -108,3 +108,47 @@ def scenario_values(caps: DataFrame, future_supply: Column, ten_year_yield: Colu
         future_price.alias("future_price"),
         (safe_div(future_price, discount) * F.col("probability")).alias("present_value"),
     )
+
+
+def model_bases() -> Column:
+    """Array of (model, base_price) from the model columns of a row."""
+    bases = {
+        "ma200": F.col("ma_200"),
+        "mvrv": F.col("realised_price"),
+        "nvt": F.col("nvt_price"),
+        "thermocap": safe_div(F.col("RevAllTimeUSD"), F.col("SplyCur")),
+        "stock_to_flow": F.col("model_ma365"),
+    }
+    return F.array(*[F.struct(F.lit(model).alias("model"), base.alias("base_price")) for model, base in bases.items()])
+
+
+def backtest(models: DataFrame, horizons: tuple[int, ...] = (90, 365)) -> DataFrame:
+    """How prices moved after days in each model's buy, hold and sell zone.
+
+    ``models`` has every asset's model columns on a gap-free calendar, so a
+    price ``h`` days later is ``h`` rows later.  Days without a price, a base
+    price or a later price do not count.
+    """
+    days = Window.partitionBy("asset").orderBy("date")
+    later = [F.struct(F.lit(h).alias("horizon_days"), F.lead("PriceUSD", h).over(days).alias("price")) for h in horizons]
+    rows = models.select("asset", F.col("PriceUSD").alias("price"), model_bases().alias("bases"), F.array(*later).alias("later"))
+    rows = rows.where(F.col("price") != 0).select("asset", "price", F.explode("bases").alias("b"), "later")
+    rows = rows.where(F.col("b.base_price").isNotNull()).select("asset", "price", "b.*", F.explode("later").alias("l"))
+    rows = rows.where(F.col("l.price").isNotNull())
+    limits = models.sparkSession.createDataFrame(THRESHOLDS, "model string, buy double, sell double")
+    zone = (
+        F.when(F.col("price") <= F.col("buy") * F.col("base_price"), "buy")
+        .when(F.col("price") >= F.col("sell") * F.col("base_price"), "sell")
+        .otherwise("hold")
+    )
+    moved = F.col("l.price") / F.col("price") - 1
+    return (
+        rows.join(F.broadcast(limits), "model")
+        .select("asset", "model", zone.alias("zone"), "l.horizon_days", moved.alias("moved"))
+        .groupBy("asset", "model", "zone", "horizon_days")
+        .agg(
+            F.count("*").alias("days"),
+            F.avg("moved").alias("mean_return"),
+            F.avg((F.col("moved") > 0).cast("double")).alias("positive_share"),
+        )
+    )

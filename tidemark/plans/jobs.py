@@ -9,9 +9,11 @@ keyword arguments, so a scheduler can pass its own.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tidemark.functions import formatting
 from tidemark.functions.columns import sign_color
@@ -26,11 +28,12 @@ from tidemark.operators import (
     rolling,
     stats,
     timeseries,
+    valuation,
 )
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
 from tidemark.session import fresh_dir, write_shared
 from tidemark.sources import tables
-from tidemark.sources.feeds import parse_sentiment_records, table_path
+from tidemark.sources.feeds import DELIVERY_KEYS, parse_sentiment_records, table_path, take_in
 from tidemark.sources.schemas import (
     MINER_SCHEMA,
     ONCHAIN_SCHEMA,
@@ -92,6 +95,11 @@ def onchain_quality(spark: SparkSession, root: str, affected: str | None = None)
     return feed_quality.quality_counts(days)
 
 
+def published_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the daily report showed another value than the one known now."""
+    return feed_quality.published_revisions(forward_fill(spark, root), Feeds(spark, root).raw("onchain_daily"))
+
+
 def sentiment_skipped(spark: SparkSession, root: str) -> DataFrame:
     """Responses that were not used, with the reason."""
     return Feeds(spark, root).sentiment_and_skipped[1]
@@ -415,9 +423,25 @@ def epoch_change_history(spark: SparkSession, root: str) -> DataFrame:
     return epochs.epoch_change_history(f.dense, f.canonical)
 
 
+def next_retarget_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """When each mined asset's next difficulty retarget comes, and the change to expect."""
+    return epochs.next_retarget_forecast(Feeds(spark, root).canonical)
+
+
+def epoch_summary_history(spark: SparkSession, root: str) -> DataFrame:
+    """The network summary at the end of every completed difficulty period."""
+    f = Feeds(spark, root)
+    return epochs.epoch_summary_history(f.dense, f.canonical)
+
+
 # ------------------------------------------------------------------ valuation and reports
 
 
+def valuation_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How each asset's price moved after days in the models' buy, hold and sell zones."""
+    return valuation.backtest(Feeds(spark, root).asset_models)
+
+
 def valuation_targets(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     from tidemark.plans import reports
 
@@ -496,6 +520,37 @@ def model_report_text(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return table.select("position", "model", formatting.as_float("value").alias("text")).orderBy("position")
 
 
+def _numbers(report: DataFrame, name: str) -> DataFrame:
+    """(report, line, field, value): every numeric cell of a report table."""
+    fields = [f.name for f in report.schema if isinstance(f.dataType, NumericType) and f.name != "position"]
+    line = F.col("position" if "position" in report.columns else "asset").cast("string").alias("line")
+    cells = report.select(line, *[F.col(c).cast("double") for c in fields]).unpivot("line", fields, "field", "value")
+    return cells.select(F.lit(name).alias("report"), "line", "field", "value")
+
+
+def daily_refresh(
+    spark: SparkSession, root: str, as_of: str = AS_OF, store: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """The daily run: take in new deliveries, publish all five reports, and return their numbers.
+
+    Deliveries under ``root`` are added to ``store``, and the reports are made
+    from everything stored there.  With the same ``store`` and ``folder``,
+    runs build on each other; a rerun replaces only its own report date.
+    """
+    store, folder = store or fresh_dir(spark, "feeds"), folder or fresh_dir(spark, "reports")
+    for feed in DELIVERY_KEYS:
+        take_in(spark, root, store, feed)
+    reports = {
+        "network_summary": network_summary_report,
+        "performance": performance_report,
+        "fundamentals": fundamentals_report,
+        "valuation": valuation_report,
+        "model": model_report,
+    }
+    numbers = [_numbers(job(spark, store, as_of, folder), name) for name, job in reports.items()]
+    return reduce(DataFrame.unionByName, numbers)
+
+
 # ------------------------------------------------------------------ streaming maintenance
 
 

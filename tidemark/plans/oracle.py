@@ -36,6 +36,7 @@ CTES = {
     "metal_caps_last": (OPERATORS, "metal_caps_last"),
     "difficulty_rows": (OPERATORS, "difficulty_change"),
     "epoch_rows": (OPERATORS, "epoch_change"),
+    "epoch_history": (OPERATORS, "epoch_change_history"),
     "trend_rows": (OPERATORS, "price_trend"),
     "nvt_rows": (OPERATORS, "nvt_price"),
     "s2f_rows": (OPERATORS, "stock_to_flow"),
@@ -89,6 +90,9 @@ STATEMENTS = {
     "retarget_history": (["canonical_chain"], "retarget_history"),
     "epoch_change_history": (["canonical_chain", *ONCHAIN], "epoch_change_history"),
     "epoch_change": (["canonical_chain", *ONCHAIN], "epoch_change"),
+    "next_retarget_forecast": (["canonical_chain"], "next_retarget_forecast"),
+    "epoch_summary_history": (["canonical_chain", *ONCHAIN, "epoch_history"], "epoch_summary_history"),
+    "valuation_backtest": ([*ONCHAIN[:2], "trend_rows", "nvt_rows", "s2f_rows"], "valuation_backtest"),
     "volatility": ([*CLOSES, "daily_returns"], "volatility"),
     "expected_return": ([*CLOSES, "daily_returns", "horizon_stats"], "expected_return"),
     "return_stddev": ([*CLOSES, "daily_returns", "horizon_stats"], "return_stddev"),

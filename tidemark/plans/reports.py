@@ -395,18 +395,10 @@ def valuation_targets_all(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     covered = bounds.where((F.col("_lo") <= _date(as_of)) & (F.col("_hi") >= _date(as_of))).select("asset")
     cols = ["PriceUSD", "RevAllTimeUSD", "SplyCur", "ma_200", "nvt_price", "realised_price", "model_ma365"]
     vals = value_at(panel, ["asset"], cols, as_of).join(covered, "asset", "left_semi")
-    items = [
-        ("ma200", F.col("ma_200")),
-        ("mvrv", F.col("realised_price")),
-        ("nvt", F.col("nvt_price")),
-        ("thermocap", safe_div(F.col("RevAllTimeUSD"), F.col("SplyCur"))),
-        ("stock_to_flow", F.col("model_ma365")),
-    ]
-    arr = F.array(*[F.struct(F.lit(m).alias("model"), c.alias("base_price")) for m, c in items])
-    base = vals.select("asset", F.col("PriceUSD").alias("price"), F.explode(arr).alias("_m")).select(
+    base = vals.select("asset", F.col("PriceUSD").alias("price"), F.explode(valuation.model_bases()).alias("_m")).select(
         "asset", "_m.model", "_m.base_price", "price"
     )
-    order = F.array_position(F.array(*[F.lit(m) for m, _ in items]), F.col("model"))
+    order = F.array_position(F.array(*[F.lit(m) for m, *_ in valuation.THRESHOLDS]), F.col("model"))
     return valuation.valuation_targets(base).orderBy("asset", order)
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import null_if_nan
+from tidemark.session import path_exists
 from tidemark.sources.schemas import (
     MINER_MEASURES,
     ONCHAIN_MEASURES,
@@ -191,3 +192,32 @@ def clean_sentiment(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def clean_instruments(raw: DataFrame) -> DataFrame:
     """The ticker catalogue; tickers are unique."""
     return raw
+
+
+# ---------------------------------------------------------------- stored deliveries
+
+
+#: What tells the deliveries of a feed apart; rows equal in it are copies.
+DELIVERY_KEYS = {
+    "instruments": ["ticker"],
+    "price_bars": ["ticker", "venue", "date", "loaded_at"],
+    "onchain_daily": ["asset", "time", "loaded_at"],
+    "miner_daily": ["asset", "time"],
+    "blocks": ["asset", "block_hash"],
+    "sentiment_responses": ["response_id"],
+    "cap_snapshots": ["ticker", "captured_at"],
+}
+
+
+def take_in(spark: SparkSession, root: str, store: str, name: str) -> None:
+    """Add to ``store`` the deliveries of a feed that it lacks.
+
+    A store is read like a folder of landed feeds.  All deliveries stay, and
+    the cleaners pick the current ones, so neither the order of arrival nor a
+    repeated or resumed run changes what is read.
+    """
+    keys, path = DELIVERY_KEYS[name], table_path(store, name)
+    rows = read_feed(spark, root, name).dropDuplicates(keys)
+    if path_exists(spark, path):
+        rows = rows.join(read_feed(spark, store, name), keys, "left_anti")
+    rows.write.mode("append").parquet(path)
