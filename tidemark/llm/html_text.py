@@ -32,12 +32,18 @@ SELF_CLOSING = {"p", "li", "dd", "dt", "tr", "td", "th"}
 CONTAINERS = {"article", "body", "center", "div", "html", "main", "section", "td"}
 #: Elements that are never part of the article.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "head"}
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
+#: Elements that hold the article whatever they are named.
+ARTICLES = {"article", "main"}
+#: Names (class, id or role) of menus, notices, adverts and reader comments.
 FURNITURE_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies"
     " disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo"
     " related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that may stand beside those in a name, as in site-footer; has-sidebar or page-header name other things.
+BESIDE = set("area bar bottom buttons global links list main posts site top".split())
+#: Share of a host's pages whose whole text the agreed path must hold.
+AGREEMENT = 0.8
 
 
 class Block(NamedTuple):
@@ -45,12 +51,22 @@ class Block(NamedTuple):
     path: tuple[str, ...]
 
 
-def _step(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's step in a path, tag and classes without numbers, and whether it is page furniture."""
+def _names_furniture(name: str) -> bool:
+    words = {w for w in re.split(r"[\W\d_]+", name) if w}
+    return not words.isdisjoint(FURNITURE_NAMES) and words <= FURNITURE_NAMES | BESIDE
+
+
+def _step(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
+    """An element's step in a path, tag and classes without numbers, and whether it is page furniture.
+
+    A header inside an article is the article's own, with its title.
+    """
     named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(attributes)} if attributes else {}
-    words = set(re.split(r"[^a-z]+", " ".join(named.values())))
     classes = sorted(re.sub(r"\d+", "#", c) for c in named.get("class", "").split())
-    return ".".join([tag, *classes]), tag in FURNITURE or not words.isdisjoint(FURNITURE_NAMES)
+    names = {tag} & FURNITURE | {n for n in " ".join(named.values()).split() if _names_furniture(n)}
+    if in_article:
+        names.discard("header")
+    return ".".join([tag, *classes]), bool(names) and tag not in ARTICLES | {"html", "body"}
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -93,7 +109,7 @@ def text_blocks(html: str) -> list[Block]:
                 close_to(tags.index("head"))
             elif tags and tags[-1] == "p" or tag in SELF_CLOSING and tags and tags[-1] == tag:
                 close_to(len(tags) - 1)
-            step, furniture = _step(tag, m[4])
+            step, furniture = _step(tag, m[4], not ARTICLES.isdisjoint(tags))
             tags.append(tag)
             path.append(step)
             marks.append(furniture)
@@ -104,16 +120,15 @@ def text_blocks(html: str) -> list[Block]:
     return out
 
 
-def _container(found: list[Block], share: float = 0.8) -> tuple[str, ...]:
-    """The deepest path that holds most of the page's text."""
-    held: dict[tuple[str, ...], int] = {}
-    total = 0
-    for text, path in found:
-        total += len(text)
-        for depth, step in enumerate(path, 1):
-            if step.partition(".")[0] in CONTAINERS:
-                held[path[:depth]] = held.get(path[:depth], 0) + len(text)
-    return max((p for p, n in held.items() if n >= share * total), key=len, default=())
+def _container(found: list[Block]) -> tuple[str, ...]:
+    """The article or main element around all of the page's text, or else the deepest container that holds it all."""
+    low, high = min(b.path for b in found), max(b.path for b in found)
+    shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), len(low))
+    for kinds in (ARTICLES, CONTAINERS):
+        for depth in range(shared, 0, -1):
+            if low[depth - 1].partition(".")[0] in kinds:
+                return low[:depth]
+    return ()
 
 
 def _as_text(path: tuple[str, ...]) -> str:
@@ -125,9 +140,9 @@ def _within(found: list[Block], path: str) -> list[str]:
 
 
 def article(html: str, agreed: str | None) -> str:
-    """The text under the agreed path, or under the page's own best container where it has no such path."""
+    """The text under the agreed path, or all text outside the furniture where the page has no such path."""
     found = text_blocks(html)
-    return "\n".join((agreed is not None and _within(found, agreed)) or _within(found, _as_text(_container(found))))
+    return "\n".join((agreed is not None and _within(found, agreed)) or [b.text for b in found])
 
 
 def _host(url_col: str) -> F.Column:
@@ -135,29 +150,35 @@ def _host(url_col: str) -> F.Column:
 
 
 def agreed_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """(host, path): the container path that most of a host's pages vote for, the first in order among equals.
+    """(host, path): the deepest path that holds the containers of AGREEMENT of a host's pages.
 
-    Votes are added up where the pages lie, so a host with a large part of
-    all pages costs no more than one row a task and path.
+    Pages without elements have no vote.  Votes are added up where the pages
+    lie, so a host with a large part of all pages costs no more than one row a
+    task and path.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, html_col):
             found = [text_blocks(h or "") for h in part.column(html_col).to_pylist()]
-            paths = pa.array([_as_text(_container(b)) if b else None for b in found], pa.string())
+            paths = pa.array([_as_text(_container(b)) if any(x.path for x in b) else None for b in found], pa.string())
             yield pa.RecordBatch.from_arrays([part.column("host"), paths], ["host", "path"])
 
     votes = pages.select(_host(url_col).alias("host"), html_col).mapInArrow(run, "host string, path string")
-    counted = votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("n"))
-    return counted.groupBy("host").agg(F.min_by("path", F.struct(-F.col("n"), "path")).alias("path"))
+    counted = write_shared(votes.where("path IS NOT NULL").groupBy("host", "path").agg(F.count("*").alias("n")), "path-votes")
+    steps = F.split("path", "/")
+    above = F.transform(F.sequence(F.lit(0), F.size(steps)), lambda depth: F.array_join(F.slice(steps, 1, depth), "/"))
+    held = counted.select("host", F.explode(F.array_distinct(above)).alias("path"), "n").groupBy("host", "path").agg(F.sum("n").alias("n"))
+    pages_of = counted.groupBy("host").agg(F.sum("n").alias("pages"))
+    agreed = held.join(pages_of, "host").where(F.col("n") >= AGREEMENT * F.col("pages"))
+    return agreed.groupBy("host").agg(F.max_by("path", F.length("path")).alias("path"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id_col, url_col, text) of every page: its article, one line per block.
 
-    Each page first votes for the tag and class path that holds most of its
+    Each page first votes for the tag and class path that holds all of its
     text outside menus, notices, adverts, forms and comments; then every page
-    is cut at its host's winning path.  NULL and empty pages have an empty
+    is cut at the path that its host's pages agree on.  NULL and empty pages have an empty
     text; pages without a host in the URL share one vote.
     """
     agreed = write_shared(agreed_paths(pages, url_col, html_col), "host-paths")
