@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.session import write_shared
 
 LEAST_CHARS = 12
-#: A candidate: the last unbroken run of key characters in a word; it must have a digit.
-VALUE = r"([A-Za-z0-9+/_\-]{12,}={0,2})[^A-Za-z0-9]*$"
+#: An unbroken run of key characters; a candidate is one with a digit.
+RUN = rf"([A-Za-z0-9+/_\-]{{{LEAST_CHARS},}}={{0,2}})"
 CONTEXT_WORDS = {
     "names_secret": r"pass|pwd|secret|token|key|auth|credential|bearer|private",
     "names_sample": r"example|sample|dummy|fake|test|placeholder|changeme|xxxx",
@@ -43,10 +43,12 @@ def dictionary(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """(id_col, position, value, before, after, path): words that look like keys, with their neighbours.
+    """(id_col, position, value, before, after, path): every run that looks like a key, with its neighbours.
 
-    ``position`` is the word's number in its text, from 0; ``before`` holds
-    the two words before it and what precedes the value in its own word.
+    ``position`` is the number of the run's word in its text, from 0; a word
+    such as a URL or minified JSON may hold several.  ``before`` and ``after``
+    reach to the runs next to it in its own word, these included; where there
+    is none, they go on with the two words before and the one after.
     """
     words = docs.select(
         id_col, F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), F.split(text_col, r"\s+").alias("words")
@@ -59,18 +61,24 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         keyed,
         lambda i: F.struct(
             i.alias("position"),
-            F.get("words", i).alias("word"),
+            # A word has no spaces: put around its runs, they cut it into gaps (even places) and runs (odd places).
+            F.split(F.regexp_replace(F.get("words", i), RUN, " $1 "), " ").alias("parts"),
             F.concat_ws(" ", F.get("words", i - 2), F.get("words", i - 1)).alias("left"),
-            F.coalesce(F.get("words", i + 1), F.lit("")).alias("after"),
+            F.coalesce(F.get("words", i + 1), F.lit("")).alias("right"),
         ),
     )
-    found = words.where(F.size("words") > 0).select(id_col, "path", F.explode(near).alias("c"))
-    value = F.regexp_extract("c.word", VALUE, 1)
-    found = found.select(id_col, "path", "c.position", "c.word", "c.left", "c.after", value.alias("value"))
-    own = F.expr("substring(word, 1, locate(value, word) - 1)")
-    return found.where(F.col("value").rlike("[0-9]")).select(
-        id_col, "position", "value", F.concat_ws(" ", "left", own).alias("before"), "after", "path"
+    found = words.where(F.size("words") > 0).select(id_col, "path", F.explode(near).alias("c")).select(id_col, "path", "c.*")
+    last = F.size("parts") - 2
+    runs = F.transform(
+        F.filter(F.sequence(F.lit(1), last, F.lit(2)), lambda i: F.get("parts", i).rlike("[0-9]")),
+        lambda i: F.struct(
+            F.get("parts", i).alias("value"),
+            F.concat_ws(" ", F.when(i == 1, F.col("left")), F.concat_ws("", F.get("parts", i - 2), F.get("parts", i - 1))).alias("before"),
+            F.concat_ws(" ", F.concat_ws("", F.get("parts", i + 1), F.get("parts", i + 2)), F.when(i == last, F.col("right"))).alias("after"),
+        ),
     )
+    found = found.where(last > 0).select(id_col, "path", "position", F.explode(runs).alias("run"))
+    return found.select(id_col, "position", "run.value", "run.before", "run.after", "path")
 
 
 def _with_features(found: DataFrame, known_words: DataFrame) -> tuple[DataFrame, list[str]]:
