@@ -3,7 +3,7 @@
 import random
 
 from tidemark.llm.decontamination import drop_contaminated, find_leaks
-from tidemark.llm.line_dedup import aligned_lines, delete_repeated_lines
+from tidemark.llm.line_dedup import aligned_lines, common_blocks, delete_repeated_lines
 from tidemark.llm.passages import repeated_passages
 
 SCHEMA = "doc_id long, text string, similarity string"
@@ -23,6 +23,21 @@ def test_alignment_is_ordered_and_equal():
     assert aligned_lines([1, 2, 3, 4], [9, 1, 2, 8, 3, 4]) == [(0, 1), (1, 2), (2, 4), (3, 5)]
 
 
+def test_no_common_block_is_left_over():
+    rng = random.Random(3)
+    sizes = [0, 5, 12, 20, 39, 40, 60]
+    for _ in range(400):
+        a, b = ([rng.randint(0, 6) for _ in range(rng.randint(0, 12))] for _ in range(2))
+        chars = [sizes[h] for h in a]
+        expected = set()
+        for i in range(len(a)):
+            for j in range(i + 1, len(a) + 1):
+                if sum(chars[i:j]) >= 40 and any(b[k : k + j - i] == a[i:j] for k in range(len(b))):
+                    expected.update(k for k in range(i, j) if chars[k])
+        found = {k for i, j in common_blocks(a, b, chars, 40) for k in range(i, j + 1) if chars[k]}
+        assert found == expected
+
+
 def test_later_copies_lose_common_lines(spark):
     rng = random.Random(2)
     lines = [sentence(rng) for _ in range(8)]

@@ -6,10 +6,12 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import word_hashes
 from tidemark.session import write_shared
 
 #: Characters that a common block must have; shorter ones also repeat by chance.
@@ -54,17 +56,57 @@ def aligned_lines(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     return sorted(out)
 
 
+def line_runs(
+    hashes: np.ndarray, chars: np.ndarray, texts: np.ndarray, least_chars: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text, first and last line of the shortest runs with enough characters that begin or end at each line.
+
+    ``texts`` holds each text's first line (one entry more than texts).  Every
+    longer run is made up of such runs, so two texts share a run with enough
+    characters exactly if they share one of these.
+    """
+    total = np.concatenate(([0], np.cumsum(chars, dtype=np.int64)))
+    at, least = np.flatnonzero(chars), max(least_chars, 1)
+    first = np.concatenate((at, np.searchsorted(total, total[at + 1] - least, "right") - 1))
+    last = np.concatenate((np.searchsorted(total, total[at] + least) - 1, at))
+    text = np.tile(np.searchsorted(texts, at, "right") - 1, 2)
+    again = np.concatenate((np.zeros(len(at), dtype=bool), (first[len(at) :] == at) & (last[: len(at)] == at)))
+    whole = (first >= texts[text]) & (last < texts[text + 1]) & ~again
+    first, last = first[whole], last[whole]
+    return word_hashes(hashes.view(np.uint64), first, last + 1), text[whole], first, last
+
+
+def _shared_runs(a: list[int], b: list[int], chars: list[int], least_chars: int) -> list[tuple[int, int]]:
+    """(first, last) lines of the shortest runs of ``a`` with enough characters that ``b`` has too, wherever they stand."""
+    known = dict(zip(a, chars))
+    runs = [
+        line_runs(np.array(x, dtype=np.int64), np.array(n, dtype=np.int64), np.array([0, len(x)]), least_chars)
+        for x, n in ((a, chars), (b, [known.get(h, least_chars) for h in b]))
+    ]
+    shared = np.isin(runs[0][0], runs[1][0])
+    return list(zip(runs[0][2][shared].tolist(), runs[0][3][shared].tolist()))
+
+
 def common_blocks(a: list[int], b: list[int], chars: list[int], least_chars: int) -> list[tuple[int, int]]:
-    """(first, last) lines of ``a`` in blocks that run on in both documents and have enough characters."""
-    out: list[list[int]] = []
+    """(first, last) lines of ``a`` in blocks that run on in both documents and have enough characters.
+
+    The alignment finds blocks in the same order; those that are repeated or
+    stand in another order are looked up among the lines it leaves.
+    """
+    aligned: list[list[int]] = []
     before = (-2, -2)
     for i, j in aligned_lines(a, b):
         if (i - 1, j - 1) == before:
-            out[-1][1] = i
+            aligned[-1][1] = i
         else:
-            out.append([i, i])
+            aligned.append([i, i])
         before = (i, j)
-    return [(i, j) for i, j in out if sum(chars[i : j + 1]) >= least_chars]
+    out = [(i, j) for i, j in aligned if sum(chars[i : j + 1]) >= least_chars]
+    covered = {k for i, j in out for k in range(i, j + 1)}
+    held = set(b)
+    if any(n and h in held and k not in covered for k, (h, n) in enumerate(zip(a, chars))):
+        out += _shared_runs(a, b, chars, least_chars)
+    return out
 
 
 def _pairs(lines: DataFrame) -> DataFrame:
@@ -116,8 +158,9 @@ def delete_repeated_lines(
 
     A document is aligned by patience diff with every document that is the
     earliest holder (smallest id) of one of its lines.  Blocks of aligned
-    lines with at least ``least_chars`` characters go from the later document;
-    the earliest copy of a line always stays.  White space around a line does
+    lines with at least ``least_chars`` characters go from the later document,
+    and so do such blocks that it repeats or has in another order; the
+    earliest copy of a line always stays.  White space around a line does
     not count.  An exact copy loses all its lines and has an empty text.
 
     Rows with a NULL id or text are returned as they are.  Rows that repeat an
