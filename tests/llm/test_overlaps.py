@@ -38,6 +38,14 @@ def test_no_common_block_is_left_over():
         assert found == expected
 
 
+def test_short_lines_of_several_documents_go_as_a_block(spark):
+    one, two, own = "a first short line of text", "another short line of text", "a line of its own"
+    texts = [one, two, f"{one}\n{two}", f"{own}\n{one}\n{two}", f"{two}\n{one}"]
+    frame = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.text for r in delete_repeated_lines(frame).collect()}
+    assert got == dict(enumerate([*texts[:3], own, texts[4]]))
+
+
 def test_later_copies_lose_common_lines(spark):
     rng = random.Random(2)
     lines = [sentence(rng) for _ in range(8)]

@@ -109,14 +109,22 @@ def common_blocks(a: list[int], b: list[int], chars: list[int], least_chars: int
     return out
 
 
-def _pairs(lines: DataFrame) -> DataFrame:
-    """(doc, earlier): documents that share a line, each paired with the line's earliest holder.
+def _pairs(lines: DataFrame, least_chars: int) -> DataFrame:
+    """(doc, earlier): documents that share a run of lines with enough characters, each with the run's earliest holder.
 
-    Rare and common lines are treated alike: a line in n documents gives n - 1
+    Rare and common runs are treated alike: a run in n documents gives n - 1
     pairs, not n * n, and none is left out for being frequent.
     """
-    held = lines.select("doc", F.explode(F.arrays_zip("hashes", "chars")).alias("line")).where("line.chars > 0")
-    held = held.select("doc", F.col("line.hashes").alias("hash"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, chars = batch.column("hashes"), batch.column("chars")
+            texts = hashes.offsets.to_numpy() - hashes.offsets[0].as_py()
+            found, text, _, _ = line_runs(hashes.flatten().to_numpy(), chars.flatten().to_numpy(), texts, least_chars)
+            yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(text)), pa.array(found.view(np.int64))], ["doc", "hash"])
+
+    held = lines.mapInArrow(run, f"doc {lines.schema['doc'].dataType.simpleString()}, hash long")
+    held = write_shared(held, "line-runs")
     first = held.groupBy("hash").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier < last")
     return held.join(first.drop("last"), "hash").where(F.col("doc") > F.col("earlier")).select("doc", "earlier").distinct()
 
@@ -132,7 +140,7 @@ def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     lines = write_shared(lines, "line-hashes")
     one_each = lines.groupBy("doc").agg(F.min_by(F.struct("hashes", "chars"), F.xxhash64("hashes")).alias("x"))
     earlier = one_each.select(F.col("doc").alias("earlier"), F.col("x.hashes").alias("other"))
-    pairs = _pairs(lines).join(one_each.select("doc", "x.*"), "doc").join(earlier, "earlier")
+    pairs = _pairs(lines, least_chars).join(one_each.select("doc", "x.*"), "doc").join(earlier, "earlier")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +165,8 @@ def delete_repeated_lines(
     """``docs`` with repeated lines deleted from the texts, and lines_deleted (long).
 
     A document is aligned by patience diff with every document that is the
-    earliest holder (smallest id) of one of its lines.  Blocks of aligned
+    earliest holder (smallest id) of one of its lines, or of a run of lines
+    where single ones have fewer than ``least_chars`` characters.  Blocks of aligned
     lines with at least ``least_chars`` characters go from the later document,
     and so do such blocks that it repeats or has in another order; the
     earliest copy of a line always stays.  White space around a line does
