@@ -90,6 +90,30 @@ def test_passages_in_other_documents_are_found(spark):
     assert repeated_passages(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_edited_passages_are_found(spark):
+    """Against brute force: every pair whose passages share 0.8 or more of their five-word shingles."""
+    rng = random.Random(12)
+    rows, expected = [], set()
+
+    def words(n):
+        return ["%06x" % rng.getrandbits(24) for _ in range(n)]
+
+    def shingles(passage):
+        return {tuple(passage[i : i + 5]) for i in range(len(passage) - 4)}
+
+    for i in range(300):
+        passage = words(50 + 10 * (i % 2))
+        changed = list(passage)
+        at = rng.randint(8, len(passage) - 14)
+        for place in (at, at + rng.randint(1, 4))[: 1 + i % 2]:
+            changed[place] = "changed"
+        rows += [(2 * i + j, " ".join(words(60) + p + words(60)), None) for j, p in enumerate((passage, changed))]
+        if len(shingles(passage) & shingles(changed)) >= 0.8 * len(shingles(changed)):
+            expected.add((2 * i + 1, 2 * i))
+    got = repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(expected) == 300 and {(r.doc_id, r.other_id) for r in got} == expected
+
+
 def edited(rng, text, edits):
     signs = list(text)
     for _ in range(edits):
