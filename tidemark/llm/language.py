@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain
@@ -23,6 +24,13 @@ WINDOW = 64
 REMEMBERED = 400_000
 MARKS = ".,;:!?\"'()[]|"
 UNKNOWN = "und"
+#: Most characters of a word; longer ones are cut.
+LONGEST = 40
+#: Letters and marks of scripts written without spaces: Thai to Myanmar, Khmer, kana and Chinese characters.
+UNSPACED = "\u0e00-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+#: What must be cut, and its pieces: a letter with the marks on it, or a run of other characters.
+_UNCUT = re.compile(rf"[{UNSPACED}]|\S{{{LONGEST + 1}}}")
+_PIECES = re.compile(rf"[{UNSPACED}](?:(?!\w)[{UNSPACED}]){{0,8}}|[^\s{UNSPACED}]{{1,{LONGEST}}}")
 
 
 def _features(word: str, lexicon: dict[str, int]) -> list[int]:
@@ -31,13 +39,18 @@ def _features(word: str, lexicon: dict[str, int]) -> list[int]:
     framed = f"<{word}>"
     parts = [f"w{word}", f"l{lexicon.get(word, '')}"]
     parts += [f"p{word[:n]}" for n in (1, 2, 3)] + [f"s{word[-n:]}" for n in (1, 2, 3)]
-    parts += [framed[i : i + 3] for i in range(min(len(framed), 40) - 2)]
+    parts += [framed[i : i + 3] for i in range(len(framed) - 2)]
     return [crc32(p.encode("utf-8", "replace")) % BUCKETS for p in parts]
 
 
 def _words_of(text: str) -> list[str]:
-    """Lower-cased words; punctuation stays on them until their features are taken."""
-    return text.lower().split()
+    """Lower-cased words; punctuation stays on them until their features are taken.
+
+    In scripts without spaces every letter is a word of its own, and runs of
+    more than LONGEST characters are cut into several words.
+    """
+    text = text.lower()
+    return _PIECES.findall(text) if _UNCUT.search(text) else text.split()
 
 
 def _emission(score: np.ndarray) -> np.ndarray:
@@ -129,7 +142,7 @@ def _train(texts: list[tuple[str, str]], rounds: int = 4, rate: float = 0.5) ->
     counts: dict[str, np.ndarray] = {}
     runs = []
     for lang, text in sorted(texts):
-        words = [w for w in (w.strip(MARKS) for w in _words_of(text)) if any(map(str.isalpha, w))]
+        words = [w for w in (w.strip(MARKS) for w in _words_of(text)) if any(map(str.isalpha, w))][:SAMPLE_WORDS]
         for word in words:
             counts.setdefault(word, np.zeros(k))[number[lang]] += 1
         at = 0
@@ -181,7 +194,7 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
     chosen = chosen.where(F.pmod("_hash", F.lit(1_000_003)) * size < F.lit(1_000_003 * SAMPLE_TEXTS))
     words = F.split(text_col, r"\s+")
     begin = F.pmod(F.col("_hash"), F.greatest(F.size(words) - SAMPLE_WORDS, F.lit(1))).cast("int") + 1
-    excerpt = F.array_join(F.slice(words, begin, SAMPLE_WORDS), " ")
+    excerpt = F.left(F.array_join(F.slice(words, begin, SAMPLE_WORDS), " "), F.lit(SAMPLE_WORDS * LONGEST))
     return _train([(r[0], r[1]) for r in chosen.select(lang_col, excerpt).collect()])
 
 
@@ -189,7 +202,8 @@ def label_texts(docs: DataFrame, model: Model, text_col: str = "text") -> DataFr
     """``docs`` without its text, with lang_pred, score and spans.
 
     ``spans`` lists the runs of words in one language (lang, first, last), by
-    word number from 0.  ``lang_pred`` is the language with the largest mean
+    word number from 0; letters of scripts without spaces, and each LONGEST
+    characters of a longer word, count as words.  ``lang_pred`` is the language with the largest mean
     chance over the words that have a letter, and ``score`` that mean.  A NULL
     text or one without letters is ``und`` with score 0 and no spans.
     """
