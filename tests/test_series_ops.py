@@ -28,7 +28,7 @@ def test_rolling_median_full_window(spark):
 
 def test_rolling_mean_blocks_follow_full_window_rule(spark):
     df = series(spark, [1, 2, 3, None, 5, 6, 7, 8])
-    out = windows.with_window_means(df, ["asset", "series"], [("value", 3, "m")])
+    out = windows.with_window_mean(df, ["asset", "series"], "value", 3, "m")
     assert column(out, "m") == [None, None, 2.0, None, None, None, 6.0, 7.0]
 
 
@@ -211,3 +211,56 @@ def test_rank_approximate_median_stays_within_the_rank_bound(spark):
             ranked = sorted(window)
             lo, hi = ranked[math.floor(0.49 * 60) - 1], ranked[math.ceil(0.51 * 60) - 1]
             assert lo <= m <= hi
+
+
+@pytest.mark.parametrize("sizes", [[1, 7, 50], [4, 365]])
+def test_windows_in_halves_equal_plain_slices(spark, sizes):
+    import random
+
+    rng = random.Random(11)
+    values = [None if rng.random() < 0.01 else rng.choice([1e9, 1.0, 1e-6]) * rng.random() for _ in range(900)]
+    df = series(spark, values).unionByName(series(spark, values[::-1][:90], key="b"))
+    for key, own in (("a", values), ("b", values[::-1][:90])):
+        means = windows.window_means(df, ["asset", "series"], ["value"], sizes).where(F.col("asset") == key)
+        for n in sizes:
+            got = column(means.where(F.col("window") == n), "mean_value")
+            for i, mean in enumerate(got):
+                window = own[max(0, i - n + 1) : i + 1]
+                whole = len(window) == n and None not in window
+                assert mean == pytest.approx(sum(window) / n, rel=1e-12) if whole else mean is None
+        n = sizes[-1]
+        spans = windows.with_window_range(df, ["asset", "series"], "value", n, "low", "high").where(F.col("asset") == key)
+        for i, row in enumerate(spans.orderBy("date").collect()):
+            window = [v for v in own[max(0, i - n + 1) : i + 1] if v is not None]
+            assert (row["low"], row["high"]) == (min(window, default=None), max(window, default=None))
+
+
+def test_sliding_medians_equal_sorted_slices():
+    import random
+    import statistics
+
+    rng = random.Random(3)
+    values = [float("nan") if rng.random() < 0.02 else float(rng.randrange(20)) for _ in range(500)]
+    for n in (1, 2, 9, 30):
+        for lower in (False, True):
+            middle = statistics.median_low if lower else statistics.median
+            for i, got in enumerate(windows.sliding_medians(values, n, lower)):
+                window = values[max(0, i - n + 1) : i + 1]
+                whole = len(window) == n and all(v == v for v in window)
+                assert got == (middle(window) if whole else None)
+
+
+def test_sliding_correlations_equal_plain_slices():
+    import numpy as np
+
+    rng = np.random.default_rng(4)
+    x, y = rng.normal(size=(2, 400)).cumsum(axis=1) + 1e6
+    x[50:90], y[200:260], x[300] = 7.1, 0.3, 1e12
+    for n in (2, 7, 30, 365, 401):
+        got = windows.sliding_correlations(x, y, n)
+        for i, corr in enumerate(got):
+            a, b = x[max(0, i - n + 1) : i + 1], y[max(0, i - n + 1) : i + 1]
+            if len(a) < n or np.ptp(a) == 0 or np.ptp(b) == 0:
+                assert np.isnan(corr)
+            else:
+                assert corr == pytest.approx(np.corrcoef(a, b)[0, 1], rel=1e-6, abs=1e-8)

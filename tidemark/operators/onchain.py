@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_div
-from tidemark.operators.windows import with_rolling_medians, with_window_means
+from tidemark.operators.windows import window_means, with_rolling_medians, with_window_mean
 
 KEYS = ["asset"]
 
@@ -59,8 +59,10 @@ PRICE_TREND_WINDOWS = (7, 50, 100, 200, 1400)
 
 
 def price_trend(dense: DataFrame) -> DataFrame:
-    step = with_window_means(
-        dense.select("asset", "date", "PriceUSD"), KEYS, [("PriceUSD", n, f"ma_{n}") for n in PRICE_TREND_WINDOWS]
+    means = window_means(dense.select("asset", "date", "PriceUSD"), KEYS, ["PriceUSD"], list(PRICE_TREND_WINDOWS))
+    step = means.groupBy("asset", "date").agg(
+        F.first("PriceUSD").alias("PriceUSD"),
+        *[F.max(F.when(F.col("window") == n, F.col("mean_PriceUSD"))).alias(f"ma_{n}") for n in PRICE_TREND_WINDOWS],
     )
     return step.select(
         "asset",
@@ -126,7 +128,7 @@ def with_stock_to_flow(df: DataFrame) -> DataFrame:
     step = step.withColumn("model_value", model_value).withColumn(
         "model_price", safe_div(F.col("model_value"), F.col("supply"))
     )
-    step = with_window_means(step, KEYS, [("model_price", 365, "model_ma365")])
+    step = with_window_mean(step, KEYS, "model_price", 365, "model_ma365")
     return step.withColumn("s2f_multiple", safe_div(F.col("price"), F.col("model_ma365")))
 
 
@@ -158,7 +160,7 @@ def asset_models(dense: DataFrame) -> DataFrame:
         "TxTfrValAdjUSD", "NVTAdj",
     )
     step = with_rolling_medians(base, KEYS, [("NVTAdj", 730, "_m730")])
-    step = with_window_means(step, KEYS, [("PriceUSD", 200, "ma_200")])
+    step = with_window_mean(step, KEYS, "PriceUSD", 200, "ma_200")
     step = with_stock_to_flow(step)
     w = Window.partitionBy("asset").orderBy("date")
     price, mcap, rcap, supply = F.col("PriceUSD"), F.col("CapMrktCurUSD"), F.col("CapRealUSD"), F.col("SplyCur")

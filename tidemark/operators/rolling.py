@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.columns import full_window, stack_rows
-from tidemark.operators.windows import with_rolling_medians, with_window_extremes, with_window_means
+from tidemark.functions.columns import full_window
+from tidemark.operators.windows import window_means, with_rolling_medians, with_window_range
 
 # Series and row windows of the standard moving averages.
 PRICE_MA_WINDOWS = (7, 50, 100, 200, 1400)
@@ -58,10 +58,8 @@ def moving_average(long_df: DataFrame, keys: list[str], spec=None) -> DataFrame:
     out = None
     for windows, names in groups.items():
         part = long_df.where(F.col("series").isin(names))
-        part = with_window_means(part, keys, [("value", n, f"_ma{n}") for n in windows])
-        items = [(n, [F.col(f"_ma{n}")]) for n in windows]
-        part = stack_rows(part, [*keys, "date"], "window", items, ["ma"])
-        part = part.select(*keys, F.col("window").cast("int").alias("window"), "date", "ma")
+        part = window_means(part.select(*keys, "date", "value"), keys, ["value"], list(windows))
+        part = part.select(*keys, "window", "date", F.col("mean_value").alias("ma"))
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -84,12 +82,7 @@ def high_low_52w(long_df: DataFrame, keys: list[str], days: int = 364) -> DataFr
     """Min and max of non-null values dated within [date - 364 days, date].
 
     Series are on gap-free daily calendars, so the 365 calendar days are the
-    365 rows ending at the date, and the extremes come from a sparse table of
-    power-of-two blocks instead of a re-aggregated sliding frame.
+    365 rows ending at the date.
     """
-    n = days + 1
-    out = with_window_extremes(
-        long_df.select(*keys, "date", "value"), keys,
-        [("value", n, "low_52w", "min"), ("value", n, "high_52w", "max")],
-    )
+    out = with_window_range(long_df.select(*keys, "date", "value"), keys, "value", days + 1, "low_52w", "high_52w")
     return out.select(*keys, "date", "low_52w", "high_52w")

@@ -17,7 +17,7 @@ from tidemark.functions import formatting
 from tidemark.functions.columns import safe_div, sign_color
 from tidemark.operators import changes, epochs, mining, parity, risk, rolling, timeseries, valuation
 from tidemark.operators.valuation import value_at
-from tidemark.operators.windows import with_window_extremes
+from tidemark.operators.windows import with_window_range
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
 from tidemark.session import fresh_dir, write_shared
 from tidemark.sources.tables import write_csv_report
@@ -85,9 +85,7 @@ def series_stats_at(series_long: DataFrame, as_of: str) -> DataFrame:
     ``series_long`` holds (series, date, value) on gap-free calendars.
     """
     filled = changes.with_filled(series_long, SERIES_KEYS)
-    filled = with_window_extremes(
-        filled, SERIES_KEYS, [("value", 365, "low_52w", "min"), ("value", 365, "high_52w", "max")]
-    )
+    filled = with_window_range(filled, SERIES_KEYS, "value", 365, "low_52w", "high_52w")
     w = changes.series_window(SERIES_KEYS)
     stats_ = filled.select(
         "series",
