@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import safe_div
@@ -22,15 +22,27 @@ S2F_INTERCEPT = 14.6
 S2F_SLOPE = 3.3
 
 
-def realized_value(dense: DataFrame) -> DataFrame:
+def realized_value_columns() -> list[Column]:
     mcap, rcap, supply = F.col("CapMrktCurUSD"), F.col("CapRealUSD"), F.col("SplyCur")
-    return dense.select(
-        "asset",
-        "date",
+    return [
         safe_div(mcap, rcap).alias("mvrv"),
         safe_div(rcap, supply).alias("realised_price"),
         safe_div(mcap - rcap, mcap).alias("nupl"),
-    )
+    ]
+
+
+def realized_value(dense: DataFrame) -> DataFrame:
+    return dense.select("asset", "date", *realized_value_columns())
+
+
+def nvt_price_columns(median_730: str, median_365: str) -> list[Column]:
+    volume, supply = F.col("TxTfrValAdjUSD"), F.col("SplyCur")
+    price = safe_div(F.col(median_730) * volume, supply)
+    return [
+        price.alias("nvt_price"),
+        safe_div(F.col(median_365) * volume, supply).alias("nvt_price_adj"),
+        safe_div(F.col("PriceUSD"), price).alias("nvt_price_multiple"),
+    ]
 
 
 def nvt_price(dense: DataFrame) -> DataFrame:
@@ -38,21 +50,7 @@ def nvt_price(dense: DataFrame) -> DataFrame:
     365-row median of NVTAdj90, and the price multiple."""
     inputs = dense.select("asset", "date", "PriceUSD", "TxTfrValAdjUSD", "SplyCur", "NVTAdj", "NVTAdj90")
     med = with_rolling_medians(inputs, KEYS, [("NVTAdj", 730, "_m730"), ("NVTAdj90", 365, "_m365")])
-    volume, supply = F.col("TxTfrValAdjUSD"), F.col("SplyCur")
-    step = med.select(
-        "asset",
-        "date",
-        "PriceUSD",
-        safe_div(F.col("_m730") * volume, supply).alias("nvt_price"),
-        safe_div(F.col("_m365") * volume, supply).alias("nvt_price_adj"),
-    )
-    return step.select(
-        "asset",
-        "date",
-        "nvt_price",
-        "nvt_price_adj",
-        safe_div(F.col("PriceUSD"), F.col("nvt_price")).alias("nvt_price_multiple"),
-    )
+    return med.select("asset", "date", *nvt_price_columns("_m730", "_m365"))
 
 
 PRICE_TREND_WINDOWS = (7, 50, 100, 200, 1400)
@@ -75,45 +73,46 @@ def price_trend(dense: DataFrame) -> DataFrame:
 THERMOCAP_BANDS = (4, 8, 16, 32)
 
 
-def thermocap(dense: DataFrame) -> DataFrame:
+def thermocap_columns() -> list[Column]:
     rev, supply = F.col("RevAllTimeUSD"), F.col("SplyCur")
-    return dense.select(
-        "asset",
-        "date",
+    return [
         safe_div(F.col("CapMrktCurUSD"), rev).alias("thermocap_multiple"),
         *[safe_div(F.lit(float(k)) * rev, supply).alias(f"band_{k}") for k in THERMOCAP_BANDS],
-    )
+    ]
+
+
+def thermocap(dense: DataFrame) -> DataFrame:
+    return dense.select("asset", "date", *thermocap_columns())
 
 
 REALIZED_BANDS = (3, 5, 7)
 
 
-def realized_cap_bands(dense: DataFrame) -> DataFrame:
+def realized_band_columns(prefix: str = "") -> list[Column]:
     rcap, supply = F.col("CapRealUSD"), F.col("SplyCur")
-    return dense.select(
-        "asset", "date", *[safe_div(F.lit(float(k)) * rcap, supply).alias(f"band_{k}") for k in REALIZED_BANDS]
-    )
+    return [safe_div(F.lit(float(k)) * rcap, supply).alias(f"{prefix}band_{k}") for k in REALIZED_BANDS]
 
 
-def supply_liquidity(dense: DataFrame) -> DataFrame:
+def realized_cap_bands(dense: DataFrame) -> DataFrame:
+    return dense.select("asset", "date", *realized_band_columns())
+
+
+def liquidity_columns() -> list[Column]:
     held = F.lit(100.0) - F.col("SplyActPct1yr")
     illiquid = held / F.lit(100.0) * F.col("SplyCur")
-    return dense.select(
-        "asset",
-        "date",
-        held.alias("held_pct"),
-        illiquid.alias("illiquid_supply"),
-        (F.col("SplyCur") - illiquid).alias("liquid_supply"),
-    )
+    return [held.alias("held_pct"), illiquid.alias("illiquid_supply"), (F.col("SplyCur") - illiquid).alias("liquid_supply")]
 
 
-def with_stock_to_flow(df: DataFrame) -> DataFrame:
-    """Add the fixed-coefficient stock-to-flow columns to daily rows holding SplyCur and PriceUSD.
+def supply_liquidity(dense: DataFrame) -> DataFrame:
+    return dense.select("asset", "date", *liquidity_columns())
+
+
+def with_stock_to_flow_price(df: DataFrame) -> DataFrame:
+    """Add the stock-to-flow model price to daily rows holding SplyCur and PriceUSD.
 
     supply and price are forward-filled; flow = 12 * (supply - supply 31 rows
     back); sf = supply / flow; model_value = exp(14.6) * sf^3.3 (NULL for
-    sf < 0); model_price = model_value / supply; model_ma365 = full 365-row
-    mean of model_price; s2f_multiple = price / model_ma365.
+    sf < 0); model_price = model_value / supply.
     """
     w = Window.partitionBy("asset").orderBy("date")
     run = w.rowsBetween(Window.unboundedPreceding, 0)
@@ -125,9 +124,14 @@ def with_stock_to_flow(df: DataFrame) -> DataFrame:
     step = step.withColumn("flow", F.lit(12.0) * (F.col("supply") - F.lag("supply", 31).over(w)))
     step = step.withColumn("sf", safe_div(F.col("supply"), F.col("flow")))
     model_value = F.when(F.col("sf") >= 0, F.lit(math.exp(S2F_INTERCEPT)) * F.pow(F.col("sf"), F.lit(S2F_SLOPE)))
-    step = step.withColumn("model_value", model_value).withColumn(
+    return step.withColumn("model_value", model_value).withColumn(
         "model_price", safe_div(F.col("model_value"), F.col("supply"))
     )
+
+
+def with_stock_to_flow(df: DataFrame) -> DataFrame:
+    """Add the model price, its full 365-row mean (model_ma365) and s2f_multiple = price / model_ma365."""
+    step = with_stock_to_flow_price(df)
     step = with_window_mean(step, KEYS, "model_price", 365, "model_ma365")
     return step.withColumn("s2f_multiple", safe_div(F.col("price"), F.col("model_ma365")))
 

@@ -7,12 +7,12 @@ and column pruning reach the parquet scans.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import epochs, timeseries
+from tidemark.operators import epochs, panel, parity, timeseries
 from tidemark.session import write_shared
 from tidemark.sources import feeds
 
@@ -117,6 +117,26 @@ class Feeds:
 
         return write_shared(onchain.asset_models(self.dense), "asset-models")
 
+    def market_days(self, start: str, as_of: str, stocks: list[str]) -> DataFrame:
+        """One row per date: market caps of the metals and ``stocks``, the ten-year yield and the market mood."""
+        roles = ["gold", "silver", "ten_year_yield"]
+        closes = self.resampled_for(self.tickers_with_roles(roles))
+        metals = parity.metal_market_caps(closes, self.instruments)
+        yields = closes.join(self.role_tickers("ten_year_yield"), "ticker", "left_semi")
+        caps = parity.market_cap_daily(self.caps, self.instruments, start, as_of).where(F.col("ticker").isin(stocks))
+        parts = [
+            metals.select(F.concat("metal", F.lit("_cap")).alias("series"), "date", F.col("market_cap").alias("value")),
+            caps.select(F.concat("ticker", F.lit("_cap")).alias("series"), "date", F.col("market_cap").alias("value")),
+            yields.select(F.lit("ten_year_yield").alias("series"), "date", F.col("close").alias("value")),
+            self.sentiment.select(F.lit("sentiment").alias("series"), "date", F.col("value").cast("double").alias("value")),
+        ]
+        names = [*[f"{m}_cap" for m in panel.METALS], *[f"{s}_cap" for s in stocks], "ten_year_yield", "sentiment"]
+        return panel.market_days(reduce(DataFrame.unionByName, parts), names)
+
+    def daily_models(self, start: str, as_of: str, stocks: list[str], means=panel.OTHER_MEANS) -> DataFrame:
+        """Every metric and model of each asset and day, unfilled (see ``operators.panel``)."""
+        return panel.daily_models(self.onchain, self.miner, self.market_days(start, as_of, stocks), stocks, means)
+
     @cached_property
     def canonical(self) -> DataFrame:
         return epochs.canonical_blocks(self.raw("blocks"))

@@ -23,9 +23,11 @@ from tidemark.operators import (
     feed_quality,
     mining,
     onchain,
+    panel,
     parity,
     risk,
     rolling,
+    screening,
     stats,
     timeseries,
     valuation,
@@ -437,6 +439,18 @@ def epoch_summary_history(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ valuation and reports
 
 
+def enrich(spark: SparkSession, root: str, start: str = START, as_of: str = AS_OF) -> DataFrame:
+    """Every metric and valuation model of each asset and day in one wide table, gaps filled with the latest value."""
+    from tidemark.plans.reports import EQUITY_TICKERS
+
+    return panel.enriched(Feeds(spark, root).daily_models(start, as_of, EQUITY_TICKERS), as_of)
+
+
+def leading_indicators(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """How well the level and the changes of every metric and model foretold each asset's later price."""
+    return screening.leading_indicators(enrich(spark, root, as_of=as_of))
+
+
 def valuation_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How each asset's price moved after days in the models' buy, hold and sell zones."""
     return valuation.backtest(Feeds(spark, root).asset_models)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import formatting
 from tidemark.functions.columns import safe_div, sign_color
-from tidemark.operators import changes, epochs, mining, parity, risk, rolling, timeseries, valuation
+from tidemark.operators import changes, epochs, parity, risk, rolling, timeseries, valuation
 from tidemark.operators.valuation import value_at
 from tidemark.operators.windows import with_window_range
 from tidemark.plans.context import FLAGSHIP_ASSET, Feeds
@@ -318,46 +318,19 @@ def fundamentals(f: Feeds, as_of: str = AS_OF) -> DataFrame:
 # ------------------------------------------------------------------ model panel of one asset
 
 
-def model_panel(f: Feeds, asset: str = FLAGSHIP_ASSET, start: str = START, as_of: str = AS_OF) -> DataFrame:
-    """Per calendar date of ``asset``: inputs, model prices and multiples, and benchmark values.
-
-    All model series come from one pass of windows over the asset's rows;
-    benchmark series (metal caps, equity parity prices, the ten-year yield)
-    are joined on date.
-    """
-    base = f.asset_models.where(F.col("asset") == asset).drop("asset")
-    mine = mining.mining_models(f.onchain.where(F.col("asset") == asset), f.miner).select(
-        "date", "energy_value_multiple"
-    )
-    cat = _catalogue_slice(f, ["gold", "silver", "ten_year_yield"])
-    wanted = [t for items in cat.values() for t, _ in items]
-    resampled = f.resampled_for(wanted)
-    metal = parity.metal_market_caps(resampled, f.instruments)
-    metals = metal.groupBy("date").pivot("metal", ["gold", "silver"]).agg(F.first("market_cap"))
-    metals = metals.select("date", F.col("gold").alias("gold_cap"), F.col("silver").alias("silver_cap"))
-    mcd = parity.market_cap_daily(f.caps, f.instruments, start, as_of)
-    eq = parity.equity_parity_price(mcd.where(F.col("ticker").isin(EQUITY_TICKERS)), f.dense, asset)
-    eqw = eq.groupBy("date").pivot("ticker", EQUITY_TICKERS).agg(F.first("parity_price"))
-    eqw = eqw.select("date", *[F.col(t).alias(f"parity_{t}") for t in EQUITY_TICKERS])
-    caps = mcd.where(F.col("ticker") == SCENARIO_STOCK).select("date", F.col("market_cap").alias("stock_cap"))
-    y10 = resampled.where(F.col("ticker").isin([t for t, _ in cat.get("ten_year_yield", [])])).select(
-        "date", F.col("close").alias("ten_year_yield")
-    )
-    panel = base
-    for part in (mine, metals, eqw, caps, y10):
-        panel = panel.join(part, "date", "left")
-    fiat = [
-        safe_div(F.lit(_fiat_cap(name)), F.col("SplyCur")).alias(f"parity_{label}") for label, name in MODEL_FIAT_ROWS
-    ]
-    return write_shared(panel.select("*", *fiat), f"model-panel-{asset}")
+def model_panel(f: Feeds, start: str = START, as_of: str = AS_OF) -> DataFrame:
+    """The flagship's metrics, models and benchmark values on each of its days."""
+    models = f.daily_models(start, as_of, EQUITY_TICKERS, means=[]).where(F.col("asset") == FLAGSHIP_ASSET)
+    return write_shared(models.select("date", *PANEL_VALUES), "model-panel")
 
 
 PANEL_VALUES = [
     "PriceUSD", "SplyCur", "SplyExpFut10yr", "RevAllTimeUSD", "cagr_4y", "ma_200", "ma200_multiple", "nvt_price",
     "mvrv", "realised_price", "thermocap_multiple", "band_8", "s2f_model_price", "model_ma365", "s2f_multiple",
-    "energy_value_multiple", "gold_cap", "silver_cap", "stock_cap", "ten_year_yield",
-    *[f"parity_{t}" for t in EQUITY_TICKERS], *[f"parity_{label}" for label, _ in MODEL_FIAT_ROWS],
+    "energy_value_multiple", "gold_cap", "silver_cap", "ten_year_yield",
+    *[f"parity_{t}" for t in EQUITY_TICKERS], *[f"parity_{label}" for label, _ in MODEL_FIAT_ROWS], f"{SCENARIO_STOCK}_cap",
 ]
+SCENARIO_VALUES = ["gold_cap", "silver_cap", f"{SCENARIO_STOCK}_cap", "ten_year_yield"]
 
 
 def panel_at(panel: DataFrame, as_of: str) -> DataFrame:
@@ -366,11 +339,11 @@ def panel_at(panel: DataFrame, as_of: str) -> DataFrame:
 
 
 def scenario_caps(at: DataFrame) -> DataFrame:
-    """(benchmark, cap) rows of the five scenario benchmarks, from the one-row panel."""
+    """(benchmark, cap) rows of the five scenario benchmarks, from one row with the metals' and the stock's caps."""
     items = [
         ("silver", F.col("silver_cap")),
         ("united_kingdom", F.lit(_fiat_cap("United Kingdom"))),
-        (SCENARIO_STOCK, F.col("stock_cap")),
+        (SCENARIO_STOCK, F.col(f"{SCENARIO_STOCK}_cap")),
         ("united_states", F.lit(_fiat_cap("United States"))),
         ("gold", F.col("gold_cap")),
     ]
@@ -378,11 +351,19 @@ def scenario_caps(at: DataFrame) -> DataFrame:
     return at.select(F.explode(arr).alias("_b")).select("_b.benchmark", "_b.cap")
 
 
+def scenario_inputs(f: Feeds, as_of: str) -> DataFrame:
+    """One row: the five values that the scenarios need, each the latest known at ``as_of``; no model is computed."""
+    market = value_at(f.market_days(START, as_of, [SCENARIO_STOCK]), [], SCENARIO_VALUES, as_of)
+    supply = f.dense.where(F.col("asset") == FLAGSHIP_ASSET).select("date", "SplyExpFut10yr")
+    return write_shared(market.withColumn("SplyExpFut10yr", value_at(supply, [], ["SplyExpFut10yr"], as_of).scalar()), "scenario-inputs")
+
+
+def _scenarios(at: DataFrame) -> DataFrame:
+    return valuation.scenario_values(scenario_caps(at), at.select("SplyExpFut10yr").scalar(), at.select("ten_year_yield").scalar())
+
+
 def scenarios(f: Feeds, as_of: str = AS_OF) -> DataFrame:
-    at = write_shared(panel_at(model_panel(f, as_of=as_of), as_of), "scenario-at")
-    future = at.select("SplyExpFut10yr").scalar()
-    y = at.select("ten_year_yield").scalar()
-    return valuation.scenario_values(scenario_caps(at), future, y)
+    return _scenarios(scenario_inputs(f, as_of))
 
 
 def valuation_targets_all(f: Feeds, as_of: str = AS_OF) -> DataFrame:
@@ -422,9 +403,7 @@ def valuation_table(f: Feeds, as_of: str = AS_OF) -> DataFrame:
     panel = model_panel(f, as_of=as_of)
     at = write_shared(panel_at(panel, as_of), "valuation-at")
     targets = valuation_targets_all(f, as_of).where(F.col("asset") == FLAGSHIP_ASSET)
-    scen = valuation.scenario_values(
-        scenario_caps(at), at.select("SplyExpFut10yr").scalar(), at.select("ten_year_yield").scalar()
-    )
+    scen = _scenarios(at)
     epoch_cols = sorted({e for _, _, e, _ in VALUATION_MODEL_ROWS} | {e for _, e, _ in VALUATION_SCENARIO_ROWS})
     series_long = timeseries.to_long(panel.withColumn("asset", F.lit(FLAGSHIP_ASSET)), ["asset"], epoch_cols).drop(
         "asset"
