@@ -118,7 +118,7 @@ class Feeds:
         return write_shared(onchain.asset_models(self.dense), "asset-models")
 
     def market_days(self, start: str, as_of: str, stocks: list[str]) -> DataFrame:
-        """One row per date: market caps of the metals and ``stocks``, the ten-year yield and the market mood."""
+        """One row per date: market caps of the metals and ``stocks``, and the ten-year yield."""
         roles = ["gold", "silver", "ten_year_yield"]
         closes = self.resampled_for(self.tickers_with_roles(roles))
         metals = parity.metal_market_caps(closes, self.instruments)
@@ -128,14 +128,15 @@ class Feeds:
             metals.select(F.concat("metal", F.lit("_cap")).alias("series"), "date", F.col("market_cap").alias("value")),
             caps.select(F.concat("ticker", F.lit("_cap")).alias("series"), "date", F.col("market_cap").alias("value")),
             yields.select(F.lit("ten_year_yield").alias("series"), "date", F.col("close").alias("value")),
-            self.sentiment.select(F.lit("sentiment").alias("series"), "date", F.col("value").cast("double").alias("value")),
         ]
-        names = [*[f"{m}_cap" for m in panel.METALS], *[f"{s}_cap" for s in stocks], "ten_year_yield", "sentiment"]
+        names = [*[f"{m}_cap" for m in panel.METALS], *[f"{s}_cap" for s in stocks], "ten_year_yield"]
         return panel.market_days(reduce(DataFrame.unionByName, parts), names)
 
     def daily_models(self, start: str, as_of: str, stocks: list[str], means=panel.OTHER_MEANS) -> DataFrame:
         """Every metric and model of each asset and day, unfilled (see ``operators.panel``)."""
-        return panel.daily_models(self.onchain, self.miner, self.market_days(start, as_of, stocks), stocks, means)
+        mood = self.sentiment.select("date", F.col("value").cast("double").alias("sentiment"))
+        market = write_shared(self.market_days(start, as_of, stocks).join(mood, "date", "full"), "market-days")
+        return panel.daily_models(self.onchain, self.miner, market, stocks, means)
 
     @cached_property
     def canonical(self) -> DataFrame:
