@@ -79,16 +79,29 @@ def percentile_rank_approx(
             F.count("value").alias("_n"),
         )
     )
-    joined = long_df.join(sketch, keys, "left")
-    v = F.col("value")
-    le = F.size(F.filter("_cuts", lambda c: c <= v))
-    lt = F.size(F.filter("_cuts", lambda c: c < v))
-    share_le = (le - F.lit(1)).cast("double") / F.lit(float(grid))
-    share_lt = F.greatest(lt - F.lit(1), F.lit(0)).cast("double") / F.lit(float(grid))
-    share_lt = F.when(lt == 0, F.lit(0.0)).otherwise(share_lt)
+    placed = _with_places(long_df.join(sketch, keys, "left"), grid + 1)
+    share_le = (F.col("_upto") - 1) / F.lit(float(grid))
+    share_lt = F.greatest(F.col("_below") - 1, F.lit(0)) / F.lit(float(grid))
     est = (share_le + share_lt) / F.lit(2.0) + F.lit(0.5) / F.col("_n")
     clamped = F.least(F.greatest(est, F.lit(0.0)), F.lit(1.0))
-    return joined.select(*keys, "date", F.when(in_sample, clamped).alias("pct_rank"))
+    return placed.select(*keys, "date", F.when(in_sample, clamped).alias("pct_rank"))
+
+
+def _with_places(rows: DataFrame, size: int) -> DataFrame:
+    """Add the number of ``_cuts`` up to ``value`` (``_upto``) and below it (``_below``).
+
+    The cuts are in order, so each step of a binary search settles one bit of
+    both numbers: 8 comparisons for 201 cuts instead of a pass over them all.
+    """
+    rows = rows.select("*", F.lit(0).alias("_upto"), F.lit(0).alias("_below"))
+    for bit in reversed(range(size.bit_length())):
+        step = F.lit(1 << bit)
+        next_upto, next_below = (F.get("_cuts", F.col(c) + step - 1) for c in ("_upto", "_below"))
+        rows = rows.withColumns({
+            "_upto": F.col("_upto") + F.when(next_upto <= F.col("value"), step).otherwise(0),
+            "_below": F.col("_below") + F.when(next_below < F.col("value"), step).otherwise(0),
+        })
+    return rows
 
 
 ANALYSIS_COLUMNS = ["value", *CHANGE_PANEL_COLUMNS, "pct_rank", "zscore"]
