@@ -126,7 +126,9 @@ def _pairs(lines: DataFrame, least_chars: int) -> DataFrame:
     held = lines.mapInArrow(run, f"doc {lines.schema['doc'].dataType.simpleString()}, hash long")
     held = write_shared(held, "line-runs")
     first = held.groupBy("hash").agg(F.min("doc").alias("earlier"), F.max("doc").alias("last")).where("earlier < last")
-    return held.join(first.drop("last"), "hash").where(F.col("doc") > F.col("earlier")).select("doc", "earlier").distinct()
+    # Stored, so that both sides of the join are plain shuffles and Spark can split the rows of a very common run.
+    first = write_shared(first.drop("last"), "first-holders")
+    return held.join(first, "hash").where(F.col("doc") > F.col("earlier")).select("doc", "earlier").distinct()
 
 
 def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -160,9 +162,13 @@ def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def delete_repeated_lines(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = LEAST_CHARS
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    least_chars: int = LEAST_CHARS,
+    count_col: str = "lines_deleted",
 ) -> DataFrame:
-    """``docs`` with repeated lines deleted from the texts, and lines_deleted (long).
+    """``docs`` with repeated lines deleted from the texts, and their number in ``count_col`` (long).
 
     A document is aligned by patience diff with every document that is the
     earliest holder (smallest id) of one of its lines, or of a run of lines
@@ -173,19 +179,22 @@ def delete_repeated_lines(
     not count.  An exact copy loses all its lines and has an empty text.
 
     Rows with a NULL id or text are returned as they are.  Rows that repeat an
-    id count as one document, represented by one of its texts.
+    id count as one document, represented by one of its texts.  A column that
+    is already named ``count_col`` is replaced; others are kept.
     """
     blocks = write_shared(repeated_blocks(docs, id_col, text_col, least_chars), "repeated-blocks")
     blocks = blocks.select(F.col("doc").alias(id_col), F.col("blocks").alias("_blocks"))
     lines = F.split(text_col, "\n")
     kept = F.filter(lines, lambda x, i: ~F.exists("_blocks", lambda b: i.between(b["first"], b["last"])))
-    out = docs.join(blocks, id_col, "left").withColumn("_kept", F.when(F.col("_blocks").isNotNull(), kept))
+    # The same plan at every size: without the hint, small inputs broadcast the blocks and large ones shuffle the texts.
+    out = docs.join(blocks.hint("merge"), id_col, "left").withColumn("_kept", F.when(F.col("_blocks").isNotNull(), kept))
     return out.select(
         *[
             F.when(F.col("_kept").isNull(), F.col(c)).otherwise(F.array_join("_kept", "\n")).alias(c) if c == text_col else F.col(c)
             for c in docs.columns
+            if c != count_col
         ],
-        F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long").alias("lines_deleted"),
+        F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)).cast("long").alias(count_col),
     )
 
 
