@@ -22,9 +22,17 @@ SYMBOLS = 64
 END, OTHER, GAP = 0, 1, 2
 #: Code points that a rare character may be.
 RARE = 0x110000
-#: A context is kept if it makes up this share of all characters at least, which bounds the tree at
-#: DEPTH / LEAST_SHARE contexts whatever the corpus.
+#: A kept context makes up this share of all characters at least, but in a large corpus (over 6.25e8
+#: characters) a quarter of their number's square root is enough: the tree grows with the corpus,
+#: to at most 4 * DEPTH * sqrt(characters) contexts.
 LEAST_SHARE = 1e-5
+
+
+def least_count(characters: int) -> float:
+    """Occurrences that a context needs to be kept."""
+    return min(LEAST_SHARE * characters, characters**0.5 / 4)
+
+
 #: Bits that a context must save over its own longer-known suffix, summed over its occurrences.
 LEAST_GAIN = 30.0
 
@@ -110,7 +118,7 @@ class Tree:
 
     def __init__(self, signs: list[int], levels: list[tuple[np.ndarray, np.ndarray]]):
         """``levels[d]`` has the packed contexts of length d, sorted, and their symbol counts (contexts x symbols)."""
-        self.signs = signs
+        self.alphabet = Alphabet(signs)
         total = levels[0][1].sum() if len(levels[0][0]) else 0
         #: Distributions: the one without context first, smoothed evenly over all symbols.
         root = (levels[0][1].sum(axis=0) + 1.0) / (total + SYMBOLS)
@@ -127,7 +135,7 @@ class Tree:
             # Witten-Bell: as much weight for the shorter context as the context has kinds of successors
             chances = (counts + kinds * shorter) / (n + kinds)
             gain = (counts * np.log2(chances / shorter)).sum(axis=1)
-            kept = (n[:, 0] >= LEAST_SHARE * total) & (gain >= LEAST_GAIN)
+            kept = (n[:, 0] >= least_count(total)) & (gain >= LEAST_GAIN)
             if depth > TABLE_DEPTH + 1:
                 kept &= np.isin(contexts & (SYMBOLS ** (depth - 1) - 1), self.longer[-1][0])
             numbers = len(self.chances) + np.arange(kept.sum(), dtype=np.int32)
@@ -156,7 +164,7 @@ class Tree:
 
 
 def _levels(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Counts of the frequent contexts of every length; at most DEPTH / LEAST_SHARE rows reach the driver."""
+    """Counts of the frequent contexts of every length; rarer ones do not reach the driver."""
     total = grams.agg(F.sum("n")).first()[0] or 0
     out = []
     for depth in range(DEPTH + 1):
@@ -165,7 +173,7 @@ def _levels(grams: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
         rows = by_symbol.groupBy("context").agg(
             F.sum("n").alias("all"), F.collect_list("symbol").alias("symbols"), F.collect_list("n").alias("counts")
         )
-        found = rows.where(F.col("all") >= LEAST_SHARE * total).orderBy("context").drop("all").toArrow()
+        found = rows.where(F.col("all") >= least_count(total)).orderBy("context").drop("all").toArrow()
         counts = np.zeros((len(found), SYMBOLS))
         for row, (symbols, n) in enumerate(zip(found["symbols"].to_pylist(), found["counts"].to_pylist())):
             counts[row, symbols] = n
@@ -180,6 +188,15 @@ def learn(docs: DataFrame, text_col: str = "text") -> Tree:
     return Tree(signs, _levels(write_shared(_count_grams(docs, signs, text_col), "grams")))
 
 
+def text_scores(tree: Tree, texts: pa.Array) -> np.ndarray:
+    """The base-10 logarithm of the probability of each text."""
+    codes, begins = _code_points(texts)
+    symbols = tree.alphabet.table[codes]
+    each = tree.logs[tree.states(_contexts(symbols.astype(np.int64), begins)), symbols].astype(np.float64)
+    each[symbols == OTHER] -= np.log10(RARE)
+    return np.add.reduceat(each, begins[:-1])
+
+
 def score(docs: DataFrame, tree: Tree, text_col: str = "text") -> DataFrame:
     """``docs`` with score: the base-10 logarithm of the probability of each whole text.
 
@@ -192,14 +209,9 @@ def score(docs: DataFrame, tree: Tree, text_col: str = "text") -> DataFrame:
     names = docs.columns
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = sent.value
-        table = Alphabet(tree.signs).table
         for part in blocks(batches, text_col):
-            codes, begins = _code_points(part.column(text_col))
-            symbols = table[codes]
-            each = tree.logs[tree.states(_contexts(symbols.astype(np.int64), begins)), symbols].astype(np.float64)
-            each[symbols == OTHER] -= np.log10(RARE)
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(np.add.reduceat(each, begins[:-1]))], [*names, "score"])
+            found = text_scores(sent.value, part.column(text_col))
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(found)], [*names, "score"])
 
     return docs.mapInArrow(run, docs.select("*", F.lit(0.0).alias("score")).schema)
 
@@ -214,7 +226,8 @@ def scored_documents(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
     training = docs.where(~held_out)
     counts = write_shared(count_words(training), "word-counts")
-    scored = score_words(score(docs, learn(training)), counts)
+    tree = spark.sparkContext.broadcast(learn(training))
+    scored = score_words(docs, counts, others={"score": lambda texts: text_scores(tree.value, texts)})
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,12 @@ def count_words(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.select(text_col).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def score_words(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> DataFrame:
+def score_words(
+    docs: DataFrame,
+    counts: DataFrame,
+    text_col: str = "text",
+    others: dict[str, Callable[[pa.Array], np.ndarray]] | None = None,
+) -> DataFrame:
     """``docs`` without its text, with n_tokens, n_known, train_tokens (long) and base_score.
 
     ``counts`` is a stored table from ``count_words``.  ``base_score`` sums
@@ -58,6 +63,9 @@ def score_words(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> D
     word's count, N all counts and V the words counted.  ``n_known`` counts
     the tokens with c > 0.
 
+    ``others`` names further scores (double) and how to get them from texts, so
+    that several models read the texts once.
+
     Frequent words are looked up where the texts lie.  The others, a small part
     of all tokens, are joined with the counts by hash and summed per row.
     """
@@ -65,7 +73,7 @@ def score_words(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> D
     frequent = counts.where(F.col("n") >= max(1, FREQUENT_SHARE * total)).orderBy("word").toArrow()
     sent = docs.sparkSession.sparkContext.broadcast((frequent["word"].to_numpy(), frequent["n"].to_numpy()))
     names = [c for c in docs.columns if c != text_col]
-    whole = total + kinds + 1
+    whole, others = total + kinds + 1, others or {}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, n = sent.value
@@ -85,11 +93,13 @@ def score_words(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> D
                 "_known": pa.array(np.add.reduceat(known.astype(np.int64), first[:-1])),
                 "_score": pa.array(sums),
                 "_rare": pa.ListArray.from_arrays(pa.array(rare, pa.int32()), pa.array(own[~known])),
+                **{name: pa.array(score(part.column(text_col)), pa.float64()) for name, score in others.items()},
             }
             row += part.num_rows
             yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), *columns.values()], [*names, *columns])
 
     added = {"_row": "long", "n_tokens": "long", "_known": "long", "_score": "double", "_rare": "array<long>"}
+    added |= dict.fromkeys(others, "double")
     schema = docs.select(*names, *[F.lit(None).cast(kind).alias(c) for c, kind in added.items()]).schema
     rows = write_shared(docs.mapInArrow(run, schema), "unigram-rows")
     rare = rows.select("_row", F.explode("_rare").alias("word")).join(counts, "word", "left")
@@ -102,4 +112,5 @@ def score_words(docs: DataFrame, counts: DataFrame, text_col: str = "text") -> D
         (F.col("_known") + F.coalesce("_more", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (F.col("_score") + F.coalesce("_rest", F.lit(0.0))).alias("base_score"),
+        *others,
     )
