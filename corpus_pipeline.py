@@ -24,9 +24,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def line_deduplication(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Delete lines that repeat an earlier document; drop documents of which nothing is left."""
-    left = line_dedup.delete_repeated_lines(docs)
-    left = left.where((F.col("lines_deleted") == 0) | (F.trim("text") != ""))
-    length = F.when(F.col("lines_deleted") == 0, F.col("n_chars")).otherwise(F.char_length("text"))
+    left = line_dedup.delete_repeated_lines(docs, count_col="_deleted")
+    left = left.where((F.col("_deleted") == 0) | (F.trim("text") != ""))
+    length = F.when(F.col("_deleted") == 0, F.col("n_chars")).otherwise(F.char_length("text"))
     return left.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
