@@ -139,3 +139,12 @@ def test_leaks_within_the_edit_budget(spark):
     assert len(got) == 61
     assert drop_contaminated(frame, benchmark).where("doc_id >= 100 AND doc_id < 500").count() == 0
     assert find_leaks(frame, benchmark.limit(0)).count() == 0 and find_leaks(frame.limit(0), benchmark).count() == 0
+
+
+def test_a_passage_split_over_two_documents_is_no_leak(spark):
+    item = "The quick brown fox of this made-up question jumps over how many lazy dogs before the seventh evening bell rings?"
+    texts = [f"Before it. {item[:56]}", f"{item[56:]} After it.", "", item, None, "x", f"{item[3:]}", f"{item[:40]}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.edits, r.end) for r in find_leaks(docs, benchmark).collect()}
+    assert found == {3: (0, len(item)), 6: (3, len(item) - 3)}

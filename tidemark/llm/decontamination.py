@@ -22,6 +22,8 @@ LEAST_CHARS = 40
 #: Characters of benchmark items searched for in one pass over the documents.
 PASS_CHARS = 2_000_000
 FILTER_BITS = 22
+#: No character has this number.
+NOTHING = 0xFFFFFFFF
 
 
 def _folded_signs() -> np.ndarray:
@@ -150,10 +152,17 @@ class Index:
             width = 2 * (self.step + 1) + 2 * passage.edits
             window = codes[start : start + len(passage.codes) + width]
             window = np.pad(window, (0, len(passage.codes) + width - len(window)))
-            edits, end = banded_distance(passage.codes, window, width)
-            if edits <= passage.edits:
-                text = int(np.searchsorted(begins, start + end - 1, "right")) - 1
-                yield text, passage.item, int(start + end - begins[text]), edits
+            first, last = np.searchsorted(begins, (start, min(start + len(window), begins[-1]) - 1), "right") - 1
+            for text in range(int(first), int(last) + 1):
+                # A match lies in one text: the characters of its neighbours match nothing.
+                begin, stop = max(0, int(begins[text]) - start), min(len(window), int(begins[text + 1]) - 1 - start)
+                if stop - begin < len(passage.codes) - passage.edits:
+                    continue
+                own = np.full(len(window), NOTHING, dtype=np.uint32)
+                own[begin:stop] = window[begin:stop]
+                edits, end = banded_distance(passage.codes, own, width)
+                if edits <= passage.edits:
+                    yield text, passage.item, int(min(end, stop) + start - begins[text]), edits
 
 
 def _passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[tuple[list, list[str]]]:
