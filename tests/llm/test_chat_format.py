@@ -10,7 +10,7 @@ SCHEMA = "conv_id long, turn long, role string, text string, formatted int"
 FRAGMENTS = [
     "<s>", "</s>", "[INST]", "[/INST]", " [/INST]", "<<SYS>>", "<</SYS>>", "<<ROLE>>", " <<SAYS>> ", "<</ROLE>>", "<", "[",
     "/", "\\", "\\\\", "s>", "INST]", "<SYS>>", " ", "\n", "$1", "é", "\U0001f600", "ok", ">", "]", "\r\n", "<\\/s>",
-]
+]
 
 
 def made_conversations(seed, count):

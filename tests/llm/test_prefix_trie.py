@@ -29,7 +29,7 @@ def brute(conversations):
             sum(not any(len(q) == len(p) + 1 and q[: len(p)] == p for q in below) for p in below),
             sum((len(members[p]) - 1) * len(p[-1][1]) for p in below if p),
             hashlib.sha256(ends.encode()).hexdigest(),
-        ))
+        ))
     return out
 
 

@@ -202,7 +202,7 @@ def hard_negatives(
     items = usable.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("long").alias("label"), vector.alias("vector"),
         is_anchor.alias("is_anchor"), nothing,
-    )  # fmt: off
+    )
     blocks = write_shared(_blocks(items, scale, ROWS_PER_BLOCK, positives), "vector-blocks")
     anchors = write_shared(
         items.where("is_anchor").groupBy("id").agg(F.min(F.struct("label", "vector")).alias("row")).select("id", "row.*"),

@@ -127,7 +127,7 @@ def matrix_nodes(conv: np.ndarray, length: np.ndarray, digests: np.ndarray, char
     ]
     schema = pa.schema(list(zip(_NAMES, [
         pa.binary(), pa.binary(), *[pa.int64()] * 8, pa.string(), pa.binary(), pa.int64(), pa.string(), pa.int32(),
-    ])))
+    ])))
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) if not isinstance(c, pa.Array) else c for c, f in zip(columns, schema)], schema=schema)
 
 
