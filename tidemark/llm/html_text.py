@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html import unescape
+from itertools import groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -14,12 +16,14 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import blocks
 from tidemark.session import write_shared
 
+#: A tag ends at the first ">" outside the quoted values; a quote that nothing closes is an ordinary character.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    r"|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements that begin a new block of text.
 BLOCKS = set(
@@ -29,120 +33,186 @@ BLOCKS = set(
 #: Block elements that a following element of the same kind ends.
 SELF_CLOSING = {"p", "li", "dd", "dt", "tr", "td", "th"}
 #: Elements that can hold an article.
-CONTAINERS = {"article", "body", "center", "div", "html", "main", "section", "td"}
-#: Elements that are never part of the article.
+CONTAINERS = {"article", "body", "center", "div", "form", "html", "main", "section", "td"}
+#: Elements that are not part of the article, unless they are wrapped around it.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "head"}
 #: Elements that hold the article whatever they are named.
 ARTICLES = {"article", "main"}
-#: Names (class, id or role) of menus, notices, adverts and reader comments.
-FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies"
-    " disqus footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo"
-    " related share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
+#: Words in the names (class, id or role) of notices, adverts, side boxes and reader comments.
+BOX_WORDS = set(
+    "ad ads advert adverts advertisement breadcrumb breadcrumbs comment comments cookie cookies disqus newsletter"
+    " pagination popup promo related sidebar social sponsor sponsored subscribe".split()
 )
-#: Words that may stand beside those in a name, as in site-footer; has-sidebar or page-header name other things.
+#: Words that name page furniture only alone or beside each other, as in site-footer; post-header names a title.
+PLAIN_WORDS = set("banner contentinfo footer header masthead menu modal nav navbar navigation notice notices share sharing toolbar widget".split())
 BESIDE = set("area bar bottom buttons global links list main posts site top".split())
-#: Share of a host's pages whose whole text the agreed path must hold.
+#: Words that say that a name tells something about an element, not what it is, as in has-sidebar.
+ABOUT = set("category has no tag with without".split())
+#: Share of a page's score that the container it votes for must hold.
+HELD = 0.8
+#: Share of a host's pages whose containers the agreed path must hold.
 AGREEMENT = 0.8
+#: Elements within each other that a path names; deeper ones belong to the last.
+DEEPEST = 200
 
 
 class Block(NamedTuple):
     text: str
     path: tuple[str, ...]
+    #: Characters outside links.
+    score: float
+
+
+class _Box(NamedTuple):
+    """An element that looks like page furniture."""
+
+    tag: str
+    before: int
 
 
 def _names_furniture(name: str) -> bool:
-    words = {w for w in re.split(r"[\W\d_]+", name) if w}
-    return not words.isdisjoint(FURNITURE_NAMES) and words <= FURNITURE_NAMES | BESIDE
+    words = {w.lower() for w in _NAME_WORDS.findall(name)}
+    if words & ABOUT:
+        return False
+    return bool(words & BOX_WORDS) or bool(words & PLAIN_WORDS) and words <= PLAIN_WORDS | BESIDE
 
 
 def _step(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
-    """An element's step in a path, tag and classes without numbers, and whether it is page furniture.
+    """An element's step in a path, tag and classes without numbers, and whether it looks like page furniture.
 
     A header inside an article is the article's own, with its title.
     """
-    named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMES.finditer(attributes)} if attributes else {}
-    classes = sorted(re.sub(r"\d+", "#", c) for c in named.get("class", "").split())
-    names = {tag} & FURNITURE | {n for n in " ".join(named.values()).split() if _names_furniture(n)}
+    named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _NAMES.finditer(attributes)} if attributes else {}
+    classes = sorted(re.sub(r"\d+", "#", c.lower()) for c in named.get("class", "").split())
+    names = {tag} & FURNITURE | {n.lower() for n in " ".join(named.values()).split() if _names_furniture(n)}
     if in_article:
         names.discard("header")
     return ".".join([tag, *classes]), bool(names) and tag not in ARTICLES | {"html", "body"}
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The page's blocks of text outside its furniture, with the path of the elements around each."""
-    out: list[Block] = []
+    """The page's blocks of text outside its furniture, with the path of the elements around each.
+
+    An element that looks like furniture but holds most of the page's text
+    together with its title, or a form that holds most of the text, is a
+    wrapper around the article and hides nothing.
+    """
+    found: list[tuple[Block, int]] = []  # with the innermost box around each
+    boxes: list[_Box] = [_Box("", -1)]
     parts: list[str] = []
+    linked = 0
     tags: list[str] = []
     path: list[str] = []
-    hidden = 0  # the number of elements around that are furniture
-    marks: list[bool] = []
+    inside: list[int] = [0]  # the innermost box at each depth
+    open_tags: Counter[str] = Counter()
+    in_link = False
 
     def end_block() -> None:
+        nonlocal linked
         if parts:
-            text = " ".join(unescape("".join(parts)).split())
+            whole = "".join(parts)
+            text = " ".join(unescape(whole).split())
             if text:
-                out.append(Block(text, tuple(path)))
+                found.append((Block(text, tuple(path), len(text) * (1 - linked / len(whole))), inside[-1]))
             parts.clear()
+        linked = 0
 
     def close_to(depth: int) -> None:
-        nonlocal hidden
-        hidden -= sum(marks[depth:])
-        del tags[depth:], path[depth:], marks[depth:]
+        open_tags.subtract(tags[depth:])
+        del tags[depth:], path[depth:], inside[depth + 1 :]
 
     at = 0
+    html += "<!>"  # so that every tag has an end
     for m in _MARKUP.finditer(html):
-        if not hidden and m.start() > at:
+        if m.start() > at:
             parts.append(html[at : m.start()])
+            linked += (m.start() - at) * in_link
         at = m.end()
         tag = (m[3] or "").lower()
         if tag == "br":
             parts.append(" ")
+        elif tag == "a":
+            in_link = not m[2]
         if tag not in BLOCKS and tag not in FURNITURE:
             continue
         end_block()
         if m[2]:
-            if tag in tags:
-                close_to(len(tags) - 1 - tags[::-1].index(tag))
+            if open_tags[tag] > 0:
+                depth = len(tags) - 1
+                while tags[depth] != tag:
+                    depth -= 1
+                close_to(depth)
         elif tag != "hr":
-            if tag == "body" and "head" in tags:
+            if tag == "body" and open_tags["head"] > 0:
                 close_to(tags.index("head"))
-            elif tags and tags[-1] == "p" or tag in SELF_CLOSING and tags and tags[-1] == tag:
+            elif tags and (tags[-1] == "p" or tag in SELF_CLOSING and tags[-1] == tag):
                 close_to(len(tags) - 1)
-            step, furniture = _step(tag, m[4], not ARTICLES.isdisjoint(tags))
+            step, furniture = _step(tag, m[4], any(open_tags[t] > 0 for t in ARTICLES))
             tags.append(tag)
-            path.append(step)
-            marks.append(furniture)
-            hidden += furniture
-    if not hidden:
-        parts.append(html[at:])
+            open_tags[tag] += 1
+            if len(path) < DEEPEST:
+                path.append(step)
+            if furniture:
+                boxes.append(_Box(tag, inside[-1]))
+            inside.append(len(boxes) - 1 if furniture else inside[-1])
     end_block()
-    return out
+    return _outside(found, boxes)
+
+
+def _titled(block: Block) -> bool:
+    return any(step.partition(".")[0] == "h1" for step in block.path[-2:])
+
+
+def _outside(found: list[tuple[Block, int]], boxes: list[_Box]) -> list[Block]:
+    """The blocks that no box hides."""
+    score, titles = [0.0] * len(boxes), [0] * len(boxes)
+    for block, box in found:
+        score[box] += block.score
+        titles[box] += _titled(block)
+    for i in range(len(boxes) - 1, 0, -1):  # a box comes after those around it
+        score[boxes[i].before] += score[i]
+        titles[boxes[i].before] += titles[i]
+    hidden = [False] * len(boxes)
+    for i, box in enumerate(boxes[1:], 1):
+        wrapper = 2 * score[i] > score[0] and (titles[i] > 0 or box.tag == "form")
+        hidden[i] = hidden[box.before] or not wrapper
+    return [block for block, box in found if not hidden[box]]
 
 
 def _container(found: list[Block]) -> tuple[str, ...]:
-    """The article or main element around all of the page's text, or else the deepest container that holds it all."""
-    low, high = min(b.path for b in found), max(b.path for b in found)
-    shared = next((i for i, (a, b) in enumerate(zip(low, high)) if a != b), len(low))
-    for kinds in (ARTICLES, CONTAINERS):
-        for depth in range(shared, 0, -1):
-            if low[depth - 1].partition(".")[0] in kinds:
-                return low[:depth]
-    return ()
+    """The container with the page's title and most of its score; without a title, with all of its score.
+
+    Text counts for the score as far as it lies outside links.  An article
+    element goes before the containers inside it, so that no part of it is lost.
+    """
+    total = sum(b.score for b in found)
+    title = next((b.path for b in found if _titled(b)), None)
+    held: Counter[tuple[str, ...]] = Counter()
+    for path, blocks_in in groupby(found, lambda b: b.path):
+        score = sum(b.score for b in blocks_in)
+        for depth, step in enumerate(path, 1):
+            if step.partition(".")[0] in CONTAINERS:
+                held[path[:depth]] += score
+    need = total * (HELD if title else 1 - 1e-9)
+    good = [p for p, score in held.items() if score >= need and (title is None or title[: len(p)] == p)]
+    return max(good, key=lambda p: (p[-1].partition(".")[0] == "article", len(p)), default=())
 
 
 def _as_text(path: tuple[str, ...]) -> str:
     return "/".join(path)
 
 
-def _within(found: list[Block], path: str) -> list[str]:
-    return [b.text for b in found if path == "" or f"{_as_text(b.path)}/".startswith(f"{path}/")]
+def _within(found: list[Block], path: str) -> list[Block]:
+    return [b for b in found if path == "" or f"{_as_text(b.path)}/".startswith(f"{path}/")]
 
 
 def article(html: str, agreed: str | None) -> str:
-    """The text under the agreed path, or all text outside the furniture where the page has no such path."""
+    """The text under the agreed path, or under the page's own container where that path holds less than half of its score."""
     found = text_blocks(html)
-    return "\n".join((agreed is not None and _within(found, agreed)) or [b.text for b in found])
+    kept = [] if agreed is None else _within(found, agreed)
+    if 2 * sum(b.score for b in kept) < sum(b.score for b in found) or not kept:
+        kept = _within(found, _as_text(_container(found)))
+    return "\n".join(b.text for b in kept)
 
 
 def _host(url_col: str) -> F.Column:
@@ -176,9 +246,10 @@ def agreed_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html")
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(id_col, url_col, text) of every page: its article, one line per block.
 
-    Each page first votes for the tag and class path that holds all of its
-    text outside menus, notices, adverts, forms and comments; then every page
-    is cut at the path that its host's pages agree on.  NULL and empty pages have an empty
+    Each page first scores its containers by their text outside links, menus,
+    notices, adverts, forms and comments, and votes for the tag and class path of the one with its title
+    and most of that text; then every page is cut at the path that its host's pages agree on,
+    or at its own container if that path misses most of its text.  NULL and empty pages have an empty
     text; pages without a host in the URL share one vote.
     """
     agreed = write_shared(agreed_paths(pages, url_col, html_col), "host-paths")
