@@ -114,6 +114,26 @@ def test_edited_passages_are_found(spark):
     assert len(expected) == 300 and {(r.doc_id, r.other_id) for r in got} == expected
 
 
+def test_every_similar_holder_counts(spark):
+    """Copies of one passage with edits of their own: some are similar to neither the first copy nor the one before."""
+    rng = random.Random(21)
+    rows, expected = [], set()
+    for family in range(12):
+        passage = sentence(rng, 60).split()
+        copies = []
+        for i in range(30):
+            copy = list(passage)
+            for at in rng.sample([6, 18, 30, 42, 54], 2 if i else 1):
+                copy[at] = f"changed{rng.randint(0, 2)}"
+            shingles = {tuple(copy[k : k + 5]) for k in range(56)}
+            if any(len(shingles & other) >= 0.8 * 56 for other in copies):
+                expected.add(100 * family + i)
+            copies.append(shingles)
+            rows.append((100 * family + i, f"{sentence(rng, 60)} {' '.join(copy)} {sentence(rng, 60)}", None))
+    got = {r.doc_id for r in repeated_passages(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(expected) > 200 and len(expected - got) <= 0.01 * len(expected)
+
+
 def edited(rng, text, edits):
     signs = list(text)
     for _ in range(edits):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,14 @@ LEAST_WORDS = 50
 SIMILARITY = 0.8
 #: Changed shingles in a row that a passage may run over: those of two neighbouring words.
 GAP = 2 * SHINGLE_WORDS
-#: Pairs of hash functions; passages meet if both min-hashes of a pair are equal.  Of 50-word passages with one
-#: changed word, 1 in 2,000 meets in none of 6 pairs, and 1 in 18 in none of 2.
-PAIRS = 6
-_PLACE = 22
+#: Hash functions.  Of passages with 0.8 of their shingles in common, 1 in 15,000 shares the min-hash of none.
+FUNCTIONS = 6
+#: Min-hashes that passages must share to be compared, where the earliest holder of one is not similar.
+ENOUGH = 3
+#: Shingles in the shortest passage.
+_SIZE = LEAST_WORDS - SHINGLE_WORDS + 1
+#: Bits of a key that hold a shingle's place; no text has more words.
+_PLACE = 30
 
 
 def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
@@ -74,37 +79,29 @@ def _extents(nodes: np.ndarray, keys: np.ndarray, text: np.ndarray, first: np.nd
 
 
 def compact_windows(hashes: np.ndarray, first: np.ndarray) -> dict[str, np.ndarray]:
-    """Groups of passages that share both min-hashes of a pair: signature, text, anchor, and widest passage.
+    """Groups of passages that share a min-hash: signature, text, anchor, and first and last shingle.
 
     For each hash function, the passages whose least hash is at one place form
     a compact window: they span that place and stay within its subtree of the
-    Cartesian tree.  Two windows are cut with each other for each pair.
+    Cartesian tree.  Windows end two passages' lengths from their anchor at the latest.
     """
-    size = LEAST_WORDS - SHINGLE_WORDS + 1
     out: dict[str, list[np.ndarray]] = {c: [] for c in ("signature", "text", "anchor", "first", "last")}
-    if len(hashes) >= size:
-        start = np.arange(len(hashes) - size + 1)
-        text = np.searchsorted(first, start, "right") - 1
-        whole = start + size <= first[text + 1]
+    if len(hashes) >= _SIZE:
+        start = np.arange(len(hashes) - _SIZE + 1)
+        whole = start + _SIZE <= first[np.searchsorted(first, start, "right")]
         place = np.arange(len(hashes), dtype=np.uint64)
-        for pair in range(PAIRS):
-            sides = []
-            for side in (1, 2):
-                keys = _mixed(hashes, 2 * pair + side) >> np.uint64(_PLACE) << np.uint64(_PLACE) | place
-                least = _window_minima(keys, size)[whole]
-                at = (least & np.uint64((1 << _PLACE) - 1)).astype(np.int64)
-                nodes, number = np.unique(at, return_inverse=True)
-                low, high = _extents(nodes, keys[nodes], np.searchsorted(first, nodes, "right") - 1, first)
-                sides.append((at, low[number], high[number]))
-            (a, a_low, a_high), (b, b_low, b_high) = sides
-            new = np.ones(len(a), dtype=bool)
-            new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
-            a, b = a[new], b[new]
-            out["signature"].append(_mixed(hashes[a], 99 + pair) + hashes[b])
-            out["text"].append(text[whole][new])
-            out["anchor"].append(a)
-            out["first"].append(np.maximum(a_low, b_low)[new])
-            out["last"].append(np.minimum(a_high, b_high)[new])
+        for function in range(FUNCTIONS):
+            mixed = _mixed(hashes, function + 1)
+            keys = mixed >> np.uint64(_PLACE) << np.uint64(_PLACE) | place
+            at = _window_minima(keys, _SIZE)[whole] & np.uint64((1 << _PLACE) - 1)
+            nodes = np.unique(at).astype(np.int64)
+            text = np.searchsorted(first, nodes, "right") - 1
+            low, high = _extents(nodes, keys[nodes], text, first)
+            out["signature"].append(mixed[nodes])
+            out["text"].append(text)
+            out["anchor"].append(nodes)
+            out["first"].append(np.maximum(low, nodes - 2 * _SIZE))
+            out["last"].append(np.minimum(high, nodes + 2 * _SIZE))
     return {c: np.concatenate(v) if v else np.zeros(0, dtype=np.int64) for c, v in out.items()}
 
 
@@ -113,48 +110,100 @@ def _windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         for part in blocks(batches, text_col):
             hashes, first = shingle_hashes(part.column(text_col))
             found = compact_windows(hashes, first)
-            begin = first[found["text"]]
             ids = part.column(id_col).take(pa.array(found["text"]))
-            places = [pa.array(found[c] - begin, pa.int32()) for c in ("anchor", "first", "last")]
+            anchor = pa.array(found["anchor"] - first[found["text"]], pa.int32())
+            reach = [pa.array(np.abs(found[c] - found["anchor"]), pa.int8()) for c in ("first", "last")]
             signature = pa.array(found["signature"].astype(np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([signature, ids, *places], ["signature", "doc", "anchor", "first", "last"])
+            yield pa.RecordBatch.from_arrays([signature, ids, anchor, *reach], ["signature", "doc", "anchor", "back", "ahead"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"signature long, doc {kind}, anchor int, first int, last int")
+    return docs.select(id_col, text_col).mapInArrow(run, f"signature long, doc {kind}, anchor int, back byte, ahead byte")
 
 
-def _candidates(windows: DataFrame) -> DataFrame:
-    """(doc, other, shift, span, other_span): stretches that may repeat an earlier document.
+def _links(windows: DataFrame) -> DataFrame:
+    """(signature, w, o): each window and the one of the earliest document with its signature."""
+    here = F.struct("doc", "anchor", "back", "ahead")
+    earliest = F.first(here).over(Window.partitionBy("signature").orderBy("doc", "anchor"))
+    return windows.select("signature", here.alias("w"), earliest.alias("o")).where("o.doc < w.doc")
 
-    Within a signature, a window is paired with the earliest document's and
-    with the one before it, never with all: links grow with the windows.
-    """
-    order = Window.partitionBy("signature").orderBy("doc", "anchor")
-    here = F.struct("doc", "anchor", "first", "last")
-    linked = windows.select(here.alias("w"), F.first(here).over(order).alias("a"), F.lag(here).over(order).alias("b"))
-    pairs = linked.select("w", F.explode(F.array("a", "b")).alias("o")).where("o.doc < w.doc")
+
+def _candidates(pairs: DataFrame) -> DataFrame:
+    """(doc, other, first, last, other_first, other_last): stretches of two documents that windows ``w`` and ``o`` span."""
     return pairs.groupBy(
         F.col("w.doc").alias("doc"), F.col("o.doc").alias("other"), F.expr("w.anchor - o.anchor").alias("shift")
     ).agg(
-        F.min("w.first").alias("first"),
-        F.max("w.last").alias("last"),
-        F.min("o.first").alias("other_first"),
-        F.max("o.last").alias("other_last"),
+        F.expr("min(w.anchor - w.back)").alias("first"),
+        F.expr("max(w.anchor + w.ahead)").alias("last"),
+        F.expr("min(o.anchor - o.back)").alias("other_first"),
+        F.expr("max(o.anchor + o.ahead)").alias("other_last"),
     )
 
 
+def shared_windows(windows: list[tuple[int, int, int, int]]) -> Iterator[tuple[int, int, int, int]]:
+    """(key, anchor, back, ahead) for every ENOUGH windows of a text that have a passage in common.
+
+    Each window is an (anchor, signature, back, ahead).  Passages share the
+    min-hashes of all the windows that overlap in them, so two documents with the
+    same key have passages with ENOUGH equal min-hashes.
+    """
+    windows = sorted(windows)
+    for i, (anchor, signature, back, ahead) in enumerate(windows):
+        near = {}
+        for other in islice(windows, i + 1, None):
+            if other[0] >= anchor + _SIZE:
+                break
+            if other[1] != signature and other[0] - other[2] <= anchor and other[0] <= anchor + ahead:
+                near.setdefault(other[1], other)
+        for rest in combinations(near.values(), ENOUGH - 1):
+            first = max(anchor - back, *(a - b for a, _, b, _ in rest))
+            last = min(anchor + ahead, *(a + n for a, _, _, n in rest))
+            if last - first + 1 >= _SIZE and first <= anchor and rest[-1][0] <= last:
+                key = (signature + sum(s for _, s, _, _ in rest)) % 2**64 - 2**63
+                yield key, anchor, anchor - first, last - anchor
+
+
+def _overlaps(windows: DataFrame) -> DataFrame:
+    """(key, w): the overlapping windows of every document, by the signatures that they share."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for i, listed in enumerate(batch.column("windows").to_pylist()):
+                rows += [(i, *x) for x in shared_windows([tuple(w.values()) for w in listed])]
+            row, *columns = zip(*rows) if rows else [()] * 5
+            kinds = [pa.int64(), pa.int32(), pa.int8(), pa.int8()]
+            ids = batch.column("doc").take(pa.array(row, pa.int64()))
+            yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns, kinds)], ["doc", "key", "anchor", "back", "ahead"])
+
+    kind = windows.schema["doc"].dataType.simpleString()
+    listed = windows.groupBy("doc").agg(F.collect_set(F.struct("anchor", "signature", "back", "ahead")).alias("windows"))
+    found = listed.mapInArrow(run, f"doc {kind}, key long, anchor int, back byte, ahead byte")
+    return found.select("key", F.struct("doc", "anchor", "back", "ahead").alias("w"))
+
+
+def _other_pairs(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """(w, o): windows outside the passages found so far, with all earlier ones that share ENOUGH signatures."""
+    done = passages.select(F.col(passages.columns[0]).alias("done"), "first_word", "last_word")
+    inside = F.col("w.anchor").between(F.col("first_word"), F.col("last_word"))
+    left = links.join(done.hint("merge"), (F.col("w.doc") == F.col("done")) & inside, "left_anti")
+    left = write_shared(left.select("signature", "w.*"), "passage-windows")
+    holders = links.select("signature", "w.*").union(links.select("signature", "o.*").distinct())
+    holders = holders.join(left.select("signature").distinct().hint("merge"), "signature", "left_semi")
+    earlier = _overlaps(holders).withColumnRenamed("w", "o")
+    return _overlaps(left).join(earlier.hint("merge"), "key").where("o.doc < w.doc").select("w", "o")
+
+
 def common_stretches(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, float]]:
     """(first, last, similarity) of the stretches of ``own`` shingles that ``other`` has too, long and dense enough."""
     at = np.flatnonzero(np.isin(own, other))
     if not len(at):
         return []
-    need = LEAST_WORDS - SHINGLE_WORDS + 1
     for gap in (GAP, 0):  # a stretch too thin as a whole may still have an unbroken part
         cuts = np.flatnonzero(np.diff(at) > gap + 1)
         begin, end = np.concatenate(([0], cuts + 1)), np.append(cuts, len(at) - 1)
         length = at[end] - at[begin] + 1
         share = (end - begin + 1) / length
-        good = (length >= need) & (share >= SIMILARITY)
+        good = (length >= _SIZE) & (share >= SIMILARITY)
         if good.any():
             return list(zip(at[begin[good]].tolist(), at[end[good]].tolist(), share[good].tolist()))
     return []
@@ -171,8 +220,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rows that repeat an id count as one document.
     """
     docs = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col)
-    found = write_shared(_candidates(_windows(docs, id_col, text_col)), "passage-candidates")
-    ids = found.select(F.col("doc").alias(id_col)).union(found.select("other")).distinct()
+    links = write_shared(_links(_windows(docs, id_col, text_col)), "passage-links")
+    ids = links.select(F.col("w.doc").alias(id_col)).union(links.select("o.doc")).distinct()
+    shingles = _shingles(docs.join(ids.hint("merge"), id_col, "left_semi"), id_col, text_col)
+    found = write_shared(_verified(_candidates(links), shingles, id_col), "passages")
+    others = _verified(_candidates(_other_pairs(links, found)), shingles, id_col)
+    return _merged(found.union(others), id_col)
+
+
+def _shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc, shingles): hashes of every document's shingles in order."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,13 +238,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([part.column(id_col), lists], ["doc", "shingles"])
 
-    shingles = docs.join(ids, id_col, "left_semi").mapInArrow(hashed, f"doc {kind}, shingles array<int>")
-    shingles = write_shared(shingles.groupBy("doc").agg(F.min("shingles").alias("shingles")), "passage-shingles")
-    sides = found.join(shingles, "doc").select(
+    shingles = docs.mapInArrow(hashed, f"doc {kind}, shingles array<int>")
+    return write_shared(shingles.groupBy("doc").agg(F.min("shingles").alias("shingles")), "passage-shingles")
+
+
+def _verified(found: DataFrame, shingles: DataFrame, id_col: str) -> DataFrame:
+    """The passages in which candidate stretches are similar enough."""
+    kind = found.schema["doc"].dataType.simpleString()
+    sides = found.join(shingles.hint("merge"), "doc").select(
         "doc", "other", "first", "other_first", "other_last", F.expr("slice(shingles, first + 1, last - first + 1)").alias("own")
     )
     others = shingles.select(F.col("doc").alias("other"), "shingles")
-    sides = sides.join(others, "other").select(
+    sides = sides.join(others.hint("merge"), "other").select(
         "doc", "other", "first", "own", F.expr("slice(shingles, other_first + 1, other_last - other_first + 1)").alias("theirs")
     )
 
@@ -205,7 +267,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 yield pa.RecordBatch.from_arrays(columns, [id_col, "first_word", "last_word", "other_id", "similarity"])
 
     schema = f"`{id_col}` {kind}, first_word int, last_word int, other_id {kind}, similarity double"
-    return _merged(sides.mapInArrow(verify, schema), id_col)
+    return sides.mapInArrow(verify, schema)
 
 
 def _merged(passages: DataFrame, id_col: str) -> DataFrame:
