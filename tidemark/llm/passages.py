@@ -182,31 +182,48 @@ def _overlaps(windows: DataFrame) -> DataFrame:
 
 
 def _other_pairs(links: DataFrame, passages: DataFrame) -> DataFrame:
-    """(w, o): windows outside the passages found so far, with all earlier ones that share ENOUGH signatures."""
-    done = passages.select(F.col(passages.columns[0]).alias("done"), "first_word", "last_word")
-    inside = F.col("w.anchor").between(F.col("first_word"), F.col("last_word"))
-    left = links.join(done.hint("merge"), (F.col("w.doc") == F.col("done")) & inside, "left_anti")
+    """(w, o): windows outside the passages found so far, with all earlier ones that share ENOUGH signatures.
+
+    Windows within an exact copy of an earlier passage need no partners: the earlier one stands for them.
+    """
+    spans = passages.select(F.col(passages.columns[0]).alias("done"), "first_word", "last_word", F.expr("similarity = 1").alias("exact"))
+    spans = spans.distinct().hint("merge")
+    same = F.col("w.doc") == F.col("done")
+    widest = F.expr(f"first_word <= w.anchor - least(w.back, {_SIZE}) AND last_word >= w.anchor + least(w.ahead, {_SIZE}) + {SHINGLE_WORDS - 1}")
+    own = write_shared(links.join(spans, same & F.col("exact") & widest, "left_anti"), "passage-holders")
+    left = own.join(spans, same & F.col("w.anchor").between(F.col("first_word"), F.col("last_word")), "left_anti")
     left = write_shared(left.select("signature", "w.*"), "passage-windows")
-    holders = links.select("signature", "w.*").union(links.select("signature", "o.*").distinct())
-    holders = holders.join(left.select("signature").distinct().hint("merge"), "signature", "left_semi")
-    earlier = _overlaps(holders).withColumnRenamed("w", "o")
-    return _overlaps(left).join(earlier.hint("merge"), "key").where("o.doc < w.doc").select("w", "o")
+    later = write_shared(_overlaps(left), "passage-overlaps")
+    wanted = left.join(later.select("w.doc").distinct().hint("merge"), "doc", "left_semi").select("signature").distinct()
+    holders = own.select("signature", "w.*").union(links.select("signature", "o.*").distinct())
+    earlier = _overlaps(holders.join(wanted.hint("merge"), "signature", "left_semi")).withColumnRenamed("w", "o")
+    return later.join(earlier.hint("merge"), "key").where("o.doc < w.doc").select("w", "o")
+
 
+def _numbered_items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All items of the lists, each joined with its list's number; that number; and where each list begins."""
+    starts = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+    number = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(starts))
+    return number << np.uint64(32) | lists.flatten().to_numpy().view(np.uint32), number.astype(np.int64), starts
 
-def common_stretches(own: np.ndarray, other: np.ndarray) -> list[tuple[int, int, float]]:
-    """(first, last, similarity) of the stretches of ``own`` shingles that ``other`` has too, long and dense enough."""
-    at = np.flatnonzero(np.isin(own, other))
-    if not len(at):
-        return []
+
+def common_stretches(own: pa.ListArray, other: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row, first, last and similarity of the stretches of ``own`` shingles that ``other`` has too, long and dense enough."""
+    items, row, starts = _numbered_items(own)
+    at = np.flatnonzero(np.isin(items, _numbered_items(other)[0]))
+    out, done = [], np.zeros(len(own), dtype=bool)
     for gap in (GAP, 0):  # a stretch too thin as a whole may still have an unbroken part
-        cuts = np.flatnonzero(np.diff(at) > gap + 1)
-        begin, end = np.concatenate(([0], cuts + 1)), np.append(cuts, len(at) - 1)
-        length = at[end] - at[begin] + 1
-        share = (end - begin + 1) / length
-        good = (length >= _SIZE) & (share >= SIMILARITY)
-        if good.any():
-            return list(zip(at[begin[good]].tolist(), at[end[good]].tolist(), share[good].tolist()))
-    return []
+        at = at[~done[row[at]]]
+        if len(at):
+            cuts = np.flatnonzero((np.diff(at) > gap + 1) | (np.diff(row[at]) > 0))
+            begin, end = np.concatenate(([0], cuts + 1)), np.append(cuts, len(at) - 1)
+            length = at[end] - at[begin] + 1
+            share = (end - begin + 1) / length
+            good = (length >= _SIZE) & (share >= SIMILARITY)
+            begin, end = at[begin[good]], at[end[good]]
+            out.append((row[begin], begin - starts[row[begin]], end - starts[row[begin]], share[good]))
+            done[row[begin]] = True
+    return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0),)
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -255,16 +272,11 @@ def _verified(found: DataFrame, shingles: DataFrame, id_col: str) -> DataFrame:
 
     def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            first = batch.column("first").to_pylist()
-            for i, (own, theirs) in enumerate(zip(batch.column("own"), batch.column("theirs"))):
-                for a, b, share in common_stretches(own.values.to_numpy(), theirs.values.to_numpy()):
-                    rows.append((i, first[i] + a, first[i] + b + SHINGLE_WORDS - 1, share))
-            if rows:
-                row, begin, end, share = zip(*rows)
-                ids = [batch.column(c).take(pa.array(row)) for c in ("doc", "other")]
-                columns = [ids[0], pa.array(begin, pa.int32()), pa.array(end, pa.int32()), ids[1], pa.array(share)]
-                yield pa.RecordBatch.from_arrays(columns, [id_col, "first_word", "last_word", "other_id", "similarity"])
+            row, begin, end, share = common_stretches(batch.column("own"), batch.column("theirs"))
+            begins = batch.column("first").to_numpy()[row]
+            ids = [batch.column(c).take(pa.array(row)) for c in ("doc", "other")]
+            places = [pa.array(begins + begin, pa.int32()), pa.array(begins + end + SHINGLE_WORDS - 1, pa.int32())]
+            yield pa.RecordBatch.from_arrays([ids[0], *places, ids[1], pa.array(share)], [id_col, "first_word", "last_word", "other_id", "similarity"])
 
     schema = f"`{id_col}` {kind}, first_word int, last_word int, other_id {kind}, similarity double"
     return sides.mapInArrow(verify, schema)
