@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import feed_quality
 from tidemark.operators.timeseries import forward_fill, long_series
 from tidemark.plans import jobs
-from tidemark.sources.feeds import DELIVERY_KEYS, clean_onchain, read_feed, take_in
+from tidemark.sources.feeds import DELIVERY_KEYS, clean_onchain, read_feed, stored_in, take_in
 from tidemark.sources.schemas import ONCHAIN_SCHEMA
 
 MEASURES = ("PriceUSD", "TxCnt")
@@ -74,3 +74,23 @@ def test_deliveries_in_parts_give_the_same_reports(spark, sf0001, tmp_path):
             assert got["network_summary", r["asset"], field] == r[field]
     names = {"network_summary", "performance", "fundamentals", "valuation", "model"}
     assert {name for name, _, _ in got} == {p.name for p in (tmp_path / "reports").iterdir()} == names
+
+
+def test_a_delivery_meets_only_its_own_periods(spark, tmp_path):
+    store, root = str(tmp_path / "store"), str(tmp_path / "landed")
+
+    def deliver(part, days):
+        rows = [("a", day, dt.datetime(2024, 5, 1)) for day in days]
+        frame = spark.createDataFrame(rows, "asset string, time date, loaded_at timestamp")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ONCHAIN_SCHEMA if f.name not in frame.columns]
+        frame.select("*", *missing).write.parquet(f"{root}{part}/onchain_daily.parquet")
+        take_in(spark, f"{root}{part}", store, "onchain_daily")
+
+    january, february = [dt.date(2024, 1, d) for d in (1, 2, 31)], [dt.date(2024, 2, d) for d in (1, 29)]
+    deliver(1, january)
+    deliver(2, [*january[1:], *february])
+    deliver(3, february)
+    assert sorted(r.time for r in read_feed(spark, store, "onchain_daily").collect()) == january + february
+    assert sorted(r.time for r in stored_in(spark, store, "onchain_daily", ["2024-02"]).collect()) == february
+    files = {p.parent.name: len([*p.parent.glob("*.parquet")]) for p in (tmp_path / "store").rglob("*.parquet") if p.is_file()}
+    assert files == {"period=2024-01": 1, "period=2024-02": 1}

@@ -551,17 +551,22 @@ def daily_refresh(
     from everything stored there.  With the same ``store`` and ``folder``,
     runs build on each other; a rerun replaces only its own report date.
     """
+    from tidemark.plans import reports
+
     store, folder = store or fresh_dir(spark, "feeds"), folder or fresh_dir(spark, "reports")
     for feed in DELIVERY_KEYS:
         take_in(spark, root, store, feed)
-    reports = {
-        "network_summary": network_summary_report,
-        "performance": performance_report,
-        "fundamentals": fundamentals_report,
-        "valuation": valuation_report,
-        "model": model_report,
+    every, flagship = Feeds(spark, store), Feeds(spark, store, FLAGSHIP_ASSET)
+    # The block chains are resolved once for all reports.
+    every.difficulty = flagship.difficulty = write_shared(every.difficulty, "difficulty")
+    tables = {
+        "network_summary": reports.network_summary(every, as_of),
+        "performance": reports.performance(every, as_of),
+        "fundamentals": reports.fundamentals(every, as_of),
+        "valuation": reports.valuation_table(flagship, as_of),
+        "model": reports.model_table(flagship, as_of),
     }
-    numbers = [_numbers(job(spark, store, as_of, folder), name) for name, job in reports.items()]
+    numbers = [_numbers(reports.publish(spark, table, name, as_of, folder), name) for name, table in tables.items()]
     return reduce(DataFrame.unionByName, numbers)
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.columns import null_if_nan
 from tidemark.session import path_exists
@@ -32,8 +33,8 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_feed(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one raw feed with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    """Read one raw feed with its declared schema, without the columns of its folders' names."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)).select(*SCHEMAS[name].fieldNames())
 
 
 def latest_by(df: DataFrame, keys: list[str], order: list[str], payload: list[str]) -> DataFrame:
@@ -209,15 +210,38 @@ DELIVERY_KEYS = {
 }
 
 
+#: Stored deliveries lie in one folder for each value of this expression; equal deliveries have equal values.
+DELIVERY_PERIODS = {
+    "instruments": "'all'",
+    "price_bars": "date_format(date, 'yyyy-MM')",
+    "onchain_daily": "date_format(time, 'yyyy-MM')",
+    "miner_daily": "date_format(time, 'yyyy-MM')",
+    "blocks": "timestamp div (30 * 86400)",
+    "sentiment_responses": "date_format(fetched_at, 'yyyy-MM')",
+    "cap_snapshots": "date_format(captured_at, 'yyyy-MM')",
+}
+
+
+def stored_in(spark: SparkSession, store: str, name: str, periods: list[str]) -> DataFrame:
+    """The stored deliveries of the given periods; other periods' folders are not read."""
+    schema = StructType([*SCHEMAS[name].fields, StructField("period", StringType())])
+    return spark.read.schema(schema).parquet(table_path(store, name)).where(F.col("period").isin(periods))
+
+
 def take_in(spark: SparkSession, root: str, store: str, name: str) -> None:
     """Add to ``store`` the deliveries of a feed that it lacks.
 
     A store is read like a folder of landed feeds.  All deliveries stay, and
     the cleaners pick the current ones, so neither the order of arrival nor a
-    repeated or resumed run changes what is read.
+    repeated or resumed run changes what is read.  New deliveries are compared
+    only with the stored ones of their own periods, so the work of a run grows
+    with what arrives, not with the store.
     """
-    keys, path = DELIVERY_KEYS[name], table_path(store, name)
-    rows = read_feed(spark, root, name).dropDuplicates(keys)
-    if path_exists(spark, path):
-        rows = rows.join(read_feed(spark, store, name), keys, "left_anti")
-    rows.write.mode("append").parquet(path)
+    keys = DELIVERY_KEYS[name]
+    period = F.coalesce(F.expr(DELIVERY_PERIODS[name]).cast("string"), F.lit("none"))
+    rows = read_feed(spark, root, name).dropDuplicates(keys).withColumn("period", period)
+    if path_exists(spark, table_path(store, name)):
+        # At most one value for each month on the calendar.
+        periods = [r[0] for r in rows.select("period").distinct().collect()]
+        rows = rows.join(stored_in(spark, store, name, periods), keys, "left_anti")
+    rows.hint("rebalance", F.col("period")).write.mode("append").partitionBy("period").parquet(table_path(store, name))
