@@ -4,7 +4,8 @@ import re
 import xxhash
 from pyspark.sql import Row
 
-from tidemark.llm.simhash import drop_near_duplicates, near_duplicate_groups
+from tidemark.llm.simhash import _links_by_variants, drop_near_duplicates, near_duplicate_groups
+from tidemark.session import write_shared
 
 
 def plain_fingerprint(text, width=4):
@@ -70,3 +71,10 @@ def test_missing_ids_repeats_and_empty_table(spark):
     kept = drop_near_duplicates(spark.createDataFrame(rows[1:], schema))
     assert kept.columns == ["doc_id", "text", "n_chars"]
     assert {r.doc_id for r in kept.collect()} == {7}
+
+
+def test_variants_never_pass_through_the_driver(spark):
+    prints = spark.createDataFrame([(1, 1, 0b1011), (2, 2, 0b0011), (3, 3, -1)], "node long, root long, fingerprint long")
+    links = _links_by_variants(write_shared(prints, "nodes"), 4)
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in links.collect()} == {(2, 1)}

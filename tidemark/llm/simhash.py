@@ -108,6 +108,10 @@ def _links_by_variants(prints: DataFrame, max_bits: int) -> DataFrame:
     bit cleared, named by that bit, so two fingerprints share a variant
     exactly if a segment differs by at most one bit.  The distance is checked
     inside the join: only true links between groups leave it.
+
+    Both sides are shuffled whatever the table's size.  Spark's estimate leaves
+    out that each fingerprint becomes 64 variants, so it would send many times
+    its broadcast threshold through the driver.
     """
     variants = []
     for shift, width in _segments(max_bits):
@@ -119,7 +123,7 @@ def _links_by_variants(prints: DataFrame, max_bits: int) -> DataFrame:
     )
     left, right = rows.alias("l"), rows.alias("r")
     return left.join(
-        right,
+        right.hint("merge"),
         (F.col("l.bit") == F.col("r.bit"))
         & (F.col("l.rest") == F.col("r.rest"))
         & (F.col("l.root") > F.col("r.root"))
