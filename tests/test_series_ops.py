@@ -264,3 +264,14 @@ def test_sliding_correlations_equal_plain_slices():
                 assert np.isnan(corr)
             else:
                 assert corr == pytest.approx(np.corrcoef(a, b)[0, 1], rel=1e-6, abs=1e-8)
+
+
+def test_whole_series_stay_spread_over_all_partitions(spark):
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = spark.sql("SELECT concat('a', id % 40) AS asset, date_add(DATE'2020-01-01', int(id / 40)) AS time, double(id) AS v FROM range(400)")
+    days = timeseries.dense_daily(rows, ["asset"], "time", ["v"])
+    assert days.rdd.getNumPartitions() == n
+    series = timeseries.spread(timeseries.to_long(days, ["asset"], ["v"]), ["asset", "series"])
+    ranges = rolling.high_low_52w(series, ["asset", "series"])
+    assert ranges.rdd.getNumPartitions() == n
+    assert ranges.where("high_52w - low_52w = 40 * datediff(date, DATE'2020-01-01')").count() == 400
