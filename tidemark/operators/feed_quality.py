@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import null_if_nan, safe_div
+from tidemark.operators.timeseries import spread
 from tidemark.sources.schemas import ONCHAIN_MEASURES
 
 #: Seconds after midnight UTC of the next day at which the daily report runs.
@@ -82,7 +83,7 @@ def published_values(raw: DataFrame) -> DataFrame:
         {"replaced": F.lead("known").over(of_day), "first_known": F.first("known").over(of_day)}
     ).drop("loaded_at")
     ids = ["asset", "day", "known", "replaced", "first_known"]
-    rows = deliveries.unpivot(ids, ONCHAIN_MEASURES, "series", "value")
+    rows = spread(deliveries.unpivot(ids, ONCHAIN_MEASURES, "series", "value"), ["asset", "series"])
     series = Window.partitionBy("asset", "series")
     always = F.min(F.col("value").isNotNull()).over(Window.partitionBy("asset", "series", "day"))
     rows = rows.withColumns({"_always": always, "_end": F.max("day").over(series)})
@@ -98,7 +99,8 @@ def published_values(raw: DataFrame) -> DataFrame:
 
 def published_revisions(filled: DataFrame, raw: DataFrame) -> DataFrame:
     """Days whose published value differs from ``filled``, the forward-filled values known now."""
-    rows = filled.join(published_values(raw), ["asset", "series", "date"], "left")
+    keys = ["asset", "series", "date"]
+    rows = spread(filled, keys).join(spread(published_values(raw), keys), keys, "left")
     published, current = F.col("published_value"), F.col("value_filled")
     return rows.where(~published.eqNullSafe(current)).select(
         "asset",
