@@ -275,3 +275,15 @@ def test_whole_series_stay_spread_over_all_partitions(spark):
     ranges = rolling.high_low_52w(series, ["asset", "series"])
     assert ranges.rdd.getNumPartitions() == n
     assert ranges.where("high_52w - low_52w = 40 * datediff(date, DATE'2020-01-01')").count() == 400
+
+
+def test_wide_column_is_carried_for_one_window_size_only(spark):
+    first = dt.date(2024, 1, 1)
+    rows = [("a", first + dt.timedelta(days=i), float(i), ("wide", i)) for i in range(6)]
+    frame = spark.createDataFrame(rows, "asset string, date date, x double, day struct<name: string, i: int>")
+    got = windows.window_means(frame, ["asset"], ["x"], [2, 3], once="day").collect()
+    assert {(r.window, r.date): r.mean_x for r in got} == {
+        (n, d): sum(range(i - n + 1, i + 1)) / n if i >= n - 1 else None for n in (2, 3) for i, (_, d, *_) in enumerate(rows)
+    }
+    assert sorted(r.day.i for r in got if r.day) == list(range(6))
+    assert all(r.day is None for r in got if r.window == 3)
