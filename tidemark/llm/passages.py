@@ -58,23 +58,21 @@ def _window_minima(keys: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(backward[:n], forward[size - 1 : size - 1 + n])
 
 
-def _extents(nodes: np.ndarray, keys: np.ndarray, text: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How far each node's subtree reaches in the Cartesian tree of its text: up to the nearest smaller key.
+def _extents(nodes: np.ndarray, keys: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How far each node's subtree reaches in its Cartesian tree: up to the nearest smaller key, ``low`` and ``high`` at most.
 
     Every smaller neighbour of a node is above it in the tree and so spans a
-    window too; the nodes alone therefore tell all extents.
+    window too; the nodes alone therefore tell all extents.  All nodes look
+    one neighbour further at a time, until they meet a smaller one or their limit.
     """
-    low, high = first[text].copy(), first[text + 1] - 1
-    stack: list[int] = []
-    places, values, texts = nodes.tolist(), keys.tolist(), text.tolist()
-    for i, value in enumerate(values):
-        if stack and texts[stack[-1]] != texts[i]:
-            stack.clear()
-        while stack and values[stack[-1]] > value:
-            high[stack.pop()] = places[i] - 1
-        if stack:
-            low[i] = places[stack[-1]] + 1
-        stack.append(i)
+    for step, limit in ((-1, low), (1, high)):
+        at, by = np.arange(len(nodes)), step
+        while len(at):
+            at = at[(at + by >= 0) & (at + by < len(nodes))]
+            at = at[(nodes[at + by] - limit[at]) * step <= 0]
+            smaller = keys[at + by] < keys[at]
+            limit[at[smaller]] = nodes[at[smaller] + by] - step
+            at, by = at[~smaller], by + step
     return low, high
 
 
@@ -85,46 +83,56 @@ def compact_windows(hashes: np.ndarray, first: np.ndarray) -> dict[str, np.ndarr
     a compact window: they span that place and stay within its subtree of the
     Cartesian tree.  Windows end two passages' lengths from their anchor at the latest.
     """
-    out: dict[str, list[np.ndarray]] = {c: [] for c in ("signature", "text", "anchor", "first", "last")}
-    if len(hashes) >= _SIZE:
-        start = np.arange(len(hashes) - _SIZE + 1)
-        whole = start + _SIZE <= first[np.searchsorted(first, start, "right")]
-        place = np.arange(len(hashes), dtype=np.uint64)
-        for function in range(FUNCTIONS):
-            mixed = _mixed(hashes, function + 1)
-            keys = mixed >> np.uint64(_PLACE) << np.uint64(_PLACE) | place
-            at = _window_minima(keys, _SIZE)[whole] & np.uint64((1 << _PLACE) - 1)
-            nodes = np.unique(at).astype(np.int64)
-            text = np.searchsorted(first, nodes, "right") - 1
-            low, high = _extents(nodes, keys[nodes], text, first)
-            out["signature"].append(mixed[nodes])
-            out["text"].append(text)
-            out["anchor"].append(nodes)
-            out["first"].append(np.maximum(low, nodes - 2 * _SIZE))
-            out["last"].append(np.minimum(high, nodes + 2 * _SIZE))
-    return {c: np.concatenate(v) if v else np.zeros(0, dtype=np.int64) for c, v in out.items()}
+    if len(hashes) < _SIZE:
+        return {c: np.zeros(0, dtype=np.int64) for c in ("signature", "text", "anchor", "first", "last")}
+    start = np.arange(len(hashes) - _SIZE + 1)
+    whole = start + _SIZE <= first[np.searchsorted(first, start, "right")]
+    place = np.arange(len(hashes), dtype=np.uint64)
+    found = []
+    for function in range(FUNCTIONS):
+        mixed = _mixed(hashes, function + 1)
+        keys = mixed >> np.uint64(_PLACE) << np.uint64(_PLACE) | place
+        least = np.zeros(len(hashes), dtype=bool)
+        least[(_window_minima(keys, _SIZE)[whole] & np.uint64((1 << _PLACE) - 1)).astype(np.int64)] = True
+        nodes = np.flatnonzero(least)
+        # Each function's tree has a stretch of numbers of its own, so all are searched at once.
+        found.append((mixed[nodes], keys[nodes], nodes, np.full(len(nodes), function * (len(hashes) + 2 * _SIZE))))
+    signature, keys, nodes, tree = map(np.concatenate, zip(*found))
+    text = np.searchsorted(first, nodes, "right") - 1
+    low = np.maximum(first[text], nodes - 2 * _SIZE)
+    high = np.minimum(first[text + 1] - 1, nodes + 2 * _SIZE)
+    low, high = _extents(nodes + tree, keys, low + tree, high + tree)
+    return {"signature": signature, "text": text, "anchor": nodes, "first": low - tree, "last": high - tree}
 
 
 def _windows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(signature, doc, place) of every window; ``place`` holds its anchor and its reach to both sides in one number."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in blocks(batches, text_col):
             hashes, first = shingle_hashes(part.column(text_col))
             found = compact_windows(hashes, first)
             ids = part.column(id_col).take(pa.array(found["text"]))
-            anchor = pa.array(found["anchor"] - first[found["text"]], pa.int32())
-            reach = [pa.array(np.abs(found[c] - found["anchor"]), pa.int8()) for c in ("first", "last")]
+            back, ahead = found["anchor"] - found["first"], found["last"] - found["anchor"]
+            place = (found["anchor"] - first[found["text"]]) << 16 | back << 8 | ahead
             signature = pa.array(found["signature"].astype(np.uint64).view(np.int64))
-            yield pa.RecordBatch.from_arrays([signature, ids, anchor, *reach], ["signature", "doc", "anchor", "back", "ahead"])
+            yield pa.RecordBatch.from_arrays([signature, ids, pa.array(place)], ["signature", "doc", "place"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(run, f"signature long, doc {kind}, anchor int, back byte, ahead byte")
+    return docs.select(id_col, text_col).mapInArrow(run, f"signature long, doc {kind}, place long")
+
+
+def _window(doc: str, place: str) -> F.Column:
+    parts = {"anchor": f"int({place} >> 16)", "back": f"tinyint({place} >> 8 & 255)", "ahead": f"tinyint({place} & 255)"}
+    return F.struct(F.col(doc).alias("doc"), *(F.expr(e).alias(c) for c, e in parts.items()))
 
 
 def _links(windows: DataFrame) -> DataFrame:
     """(signature, w, o): each window and the one of the earliest document with its signature."""
-    here = F.struct("doc", "anchor", "back", "ahead")
-    earliest = F.first(here).over(Window.partitionBy("signature").orderBy("doc", "anchor"))
-    return windows.select("signature", here.alias("w"), earliest.alias("o")).where("o.doc < w.doc")
+    order = Window.partitionBy("signature").orderBy("doc", "place").rowsBetween(Window.unboundedPreceding, 0)
+    earliest = [F.first(c).over(order).alias(f"first_{c}") for c in ("doc", "place")]
+    met = windows.select("*", *earliest).where("first_doc < doc")
+    return met.select("signature", _window("doc", "place").alias("w"), _window("first_doc", "first_place").alias("o"))
 
 
 def _candidates(pairs: DataFrame) -> DataFrame:
@@ -210,7 +218,8 @@ def _numbered_items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.nda
 def common_stretches(own: pa.ListArray, other: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Row, first, last and similarity of the stretches of ``own`` shingles that ``other`` has too, long and dense enough."""
     items, row, starts = _numbered_items(own)
-    at = np.flatnonzero(np.isin(items, _numbered_items(other)[0]))
+    others = np.append(np.sort(_numbered_items(other)[0]), np.iinfo(np.uint64).max)
+    at = np.flatnonzero(others[np.searchsorted(others, items)] == items)
     out, done = [], np.zeros(len(own), dtype=bool)
     for gap in (GAP, 0):  # a stretch too thin as a whole may still have an unbroken part
         at = at[~done[row[at]]]
@@ -238,15 +247,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     docs = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(id_col, text_col)
     links = write_shared(_links(_windows(docs, id_col, text_col)), "passage-links")
-    ids = links.select(F.col("w.doc").alias(id_col)).union(links.select("o.doc")).distinct()
-    shingles = _shingles(docs.join(ids.hint("merge"), id_col, "left_semi"), id_col, text_col)
+    shingles = _shingles(docs, id_col, text_col)
     found = write_shared(_verified(_candidates(links), shingles, id_col), "passages")
-    others = _verified(_candidates(_other_pairs(links, found)), shingles, id_col)
-    return _merged(found.union(others), id_col)
+    others = write_shared(_candidates(_other_pairs(links, found)), "passage-pairs")
+    return _merged(found.union(_verified(others, shingles, id_col)), id_col)
 
 
 def _shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc, shingles): hashes of every document's shingles in order."""
+    """(doc, shingles): hashes of every document's shingles in order.
+
+    They take about as much room as the texts, so they are not stored: a query
+    that joins them twice makes and shuffles them once.
+    """
     kind = docs.schema[id_col].dataType.simpleString()
 
     def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -255,8 +267,8 @@ def _shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32)))
             yield pa.RecordBatch.from_arrays([part.column(id_col), lists], ["doc", "shingles"])
 
-    shingles = docs.mapInArrow(hashed, f"doc {kind}, shingles array<int>")
-    return write_shared(shingles.groupBy("doc").agg(F.min("shingles").alias("shingles")), "passage-shingles")
+    shingles = docs.mapInArrow(hashed, f"doc {kind}, shingles array<int>").repartition("doc")
+    return shingles.groupBy("doc").agg(F.min("shingles").alias("shingles"))
 
 
 def _verified(found: DataFrame, shingles: DataFrame, id_col: str) -> DataFrame:
