@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+
+from tidemark.llm import passages
 from tidemark.llm.decontamination import drop_contaminated, find_leaks
 from tidemark.llm.line_dedup import aligned_lines, common_blocks, delete_repeated_lines
 from tidemark.llm.passages import repeated_passages
@@ -134,6 +137,39 @@ def test_every_similar_holder_counts(spark):
     assert len(expected) > 200 and len(expected - got) <= 0.01 * len(expected)
 
 
+def test_a_common_text_pairs_no_documents(spark, monkeypatch):
+    """Texts too short for a passage do not make partners of all documents that have them."""
+    rng = random.Random(5)
+    line, counts, pairs = sentence(rng, 30), [], passages._other_pairs
+
+    def counted(*args):
+        found = pairs(*args)
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(passages, "_other_pairs", counted)
+    rows = [(i, f"{sentence(rng, 60)} {line} {sentence(rng, 60)}", None) for i in range(300)]
+    assert repeated_passages(spark.createDataFrame(rows, SCHEMA)).count() == 0
+    assert len(counts) == 1 and counts[0] <= len(rows)
+
+
+def test_dense_stretches_are_complete():
+    """Against brute force: every place of a passage is covered, and nothing else."""
+    rng = random.Random(6)
+    for _ in range(150):
+        edits = {rng.randrange(160) for _ in range(rng.randint(0, 10))}
+        at = np.array([i for i in range(160) if not any(i <= e < i + 5 for e in edits)])
+        expected = set()
+        for i in range(len(at)):
+            for j in range(i, len(at)):
+                length = at[j] - at[i] + 1
+                if length >= 46 and 10 * (j - i + 1) >= 8 * length and max(np.diff(at[i : j + 1])) <= 11:
+                    expected.update(range(i, j + 1))
+        got = list(zip(*passages.dense_stretches(at)))
+        assert {k for i, j in got for k in range(i, j + 1)} == expected
+        assert all(10 * (j - i + 1) >= 8 * (at[j] - at[i] + 1) for i, j in got)
+
+
 def edited(rng, text, edits):
     signs = list(text)
     for _ in range(edits):

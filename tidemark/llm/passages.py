@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from itertools import combinations, islice
+from itertools import combinations, islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -189,8 +189,8 @@ def _overlaps(windows: DataFrame) -> DataFrame:
     return found.select("key", F.struct("doc", "anchor", "back", "ahead").alias("w"))
 
 
-def _other_pairs(links: DataFrame, passages: DataFrame) -> DataFrame:
-    """(w, o): windows outside the passages found so far, with all earlier ones that share ENOUGH signatures.
+def _sharing(links: DataFrame, passages: DataFrame) -> DataFrame:
+    """Documents that share ENOUGH signatures with another: (doc, later), ``later`` if outside the passages found so far.
 
     Windows within an exact copy of an earlier passage need no partners: the earlier one stands for them.
     """
@@ -201,18 +201,125 @@ def _other_pairs(links: DataFrame, passages: DataFrame) -> DataFrame:
     own = write_shared(links.join(spans, same & F.col("exact") & widest, "left_anti"), "passage-holders")
     left = own.join(spans, same & F.col("w.anchor").between(F.col("first_word"), F.col("last_word")), "left_anti")
     left = write_shared(left.select("signature", "w.*"), "passage-windows")
-    later = write_shared(_overlaps(left), "passage-overlaps")
-    wanted = left.join(later.select("w.doc").distinct().hint("merge"), "doc", "left_semi").select("signature").distinct()
+    later = write_shared(_overlaps(left).select("key", "w.doc").distinct(), "passage-overlaps")
+    wanted = left.join(later.select("doc").distinct().hint("merge"), "doc", "left_semi").select("signature").distinct()
     holders = own.select("signature", "w.*").union(links.select("signature", "o.*").distinct())
-    earlier = _overlaps(holders.join(wanted.hint("merge"), "signature", "left_semi")).withColumnRenamed("w", "o")
-    return later.join(earlier.hint("merge"), "key").where("o.doc < w.doc").select("w", "o")
+    earlier = _overlaps(holders.join(wanted.hint("merge"), "signature", "left_semi")).select("key", "w.doc")
+    both = later.withColumn("later", F.lit(True)).union(earlier.withColumn("later", F.lit(False)))
+    ends = both.groupBy("key").agg(F.min(F.expr("IF(later, NULL, doc)")).alias("least"), F.max(F.expr("IF(later, doc, NULL)")).alias("most"))
+    met = both.join(ends.where("least < most").hint("merge"), "key").where("IF(later, least < doc, doc < most)")
+    return met.groupBy("doc").agg(F.max("later").alias("later"))
+
+
+def rarest(place: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """Which shingles to look up so that no similar passage is missed: the others are too few to make one.
+
+    ``place`` are a text's shingles that earlier documents have, in order, and
+    ``holders`` says how many have each.  A document with none of the chosen
+    shingles shares only others, and these are nowhere dense enough for a
+    passage.  So a line that many documents have pairs none of them.
+    """
+    first, last = dense_stretches(place)
+    apart = np.flatnonzero(first[1:] > last[:-1])
+    chosen = [np.zeros(0, dtype=np.int64)]
+    for begin, end in zip(first[np.append(0, apart + 1)], last[np.append(apart, -1)]) if len(first) else ():
+        at = place[begin : end + 1]
+        # Equally rare ones are taken evenly over the stretch.
+        order = np.lexsort((at * 0.6180339887498949 % 1, holders[begin : end + 1]))
+        low, high = 0, len(order)
+        while low < high:
+            middle = (low + high) // 2
+            if len(dense_stretches(at[np.sort(order[middle:])])[0]):
+                low = middle + 1
+            else:
+                high = middle
+        chosen.append(begin + np.sort(order[:low]))
+    return np.concatenate(chosen)
+
+
+def _items(lists: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All items of the lists, the number of each one's list, and where each list begins."""
+    starts = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
+    return lists.flatten(), np.repeat(np.arange(len(lists)), np.diff(starts)), starts
+
+
+def _places(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """(shingle, doc, place, open) of all shingles outside exact copies.
+
+    ``open`` are those outside every passage found so far, in documents that may have more.
+    """
+    spans = passages.groupBy(F.col(passages.columns[0]).alias("doc")).agg(
+        F.collect_set(F.struct("first_word", "last_word", F.expr("similarity = 1").alias("exact"))).alias("spans")
+    )
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, doc, starts = _items(batch.column("shingles"))
+            own = np.ones(len(shingles), dtype=bool)
+            fresh = batch.column("later").to_numpy(zero_copy_only=False)[doc]
+            for start, spans in zip(starts, batch.column("spans").to_pylist()):
+                for span in spans or []:
+                    inside = slice(start + span["first_word"], start + span["last_word"] - SHINGLE_WORDS + 2)
+                    fresh[inside] = False
+                    if span["exact"]:
+                        own[inside] = False
+            at = np.flatnonzero(own)
+            ids, place = batch.column("doc").take(pa.array(doc[at])), pa.array(at - starts[doc[at]], pa.int32())
+            yield pa.RecordBatch.from_arrays([shingles.take(pa.array(at)), ids, place, pa.array(fresh[at])], ["shingle", "doc", "place", "open"])
+
+    kind = texts.schema["doc"].dataType.simpleString()
+    return texts.join(spans.hint("merge"), "doc", "left").mapInArrow(run, f"shingle int, doc {kind}, place int, open boolean")
+
+
+def _other_pairs(texts: DataFrame, passages: DataFrame) -> DataFrame:
+    """(w, o): the rare shingles outside the passages found so far, with the same ones in all earlier documents."""
+    places = write_shared(_places(texts, passages), "passage-places")
+    known = places.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("doc").alias("least"), F.max("open").alias("open"))
+    known = known.where("open AND holders > 1").select("shingle", "holders", "least")
+    listed = places.where("open").join(known.hint("merge"), "shingle").where("least < doc")
+    listed = listed.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("place", "holders", "shingle"))).alias("known"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known, doc, starts = _items(batch.column("known"))
+            place, holders, shingle = known.flatten()
+            places, many = place.to_numpy(), holders.to_numpy()
+            at = np.concatenate([starts[:0], *(a + rarest(places[a:b], many[a:b]) for a, b in pairwise(starts))])
+            ids = batch.column("doc").take(pa.array(doc[at]))
+            yield pa.RecordBatch.from_arrays([shingle.take(pa.array(at)), ids, place.take(pa.array(at))], ["shingle", "doc", "place"])
+
+    kind = texts.schema["doc"].dataType.simpleString()
+    chosen = listed.mapInArrow(run, f"shingle int, doc {kind}, place int")
+    around = [F.expr(f"least(place, {2 * _SIZE})").alias("back"), F.lit(2 * _SIZE).alias("ahead")]
+    window = F.struct("doc", F.col("place").alias("anchor"), *around)
+    later, earlier = chosen.select("shingle", window.alias("w")), places.select("shingle", window.alias("o"))
+    return later.join(earlier.hint("merge"), "shingle").where("o.doc < w.doc").select("w", "o")
 
 
 def _numbered_items(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All items of the lists, each joined with its list's number; that number; and where each list begins."""
-    starts = lists.offsets.to_numpy().astype(np.int64) - lists.offsets[0].as_py()
-    number = np.repeat(np.arange(len(lists), dtype=np.uint64), np.diff(starts))
-    return number << np.uint64(32) | lists.flatten().to_numpy().view(np.uint32), number.astype(np.int64), starts
+    items, number, starts = _items(lists)
+    return number.astype(np.uint64) << np.uint64(32) | items.to_numpy().view(np.uint32), number, starts
+
+
+def dense_stretches(at: np.ndarray, row: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The longest passages that the shingles at the places ``at`` make: indices of their first and last one.
+
+    A passage has at least the share SIMILARITY of its places in ``at``, and no
+    gap over GAP.  Those that lie in another one are left out; others may overlap.
+    """
+    if not len(at):
+        return at, at
+    cut = np.diff(at) > GAP + 1
+    part = np.concatenate(([0], np.cumsum(cut if row is None else cut | (np.diff(row) > 0))))
+    # From begin to end, 100 * shingles - share * places is end's level less begin's; parts lie too far apart to meet.
+    share = round(100 * SIMILARITY)
+    begin = 100 * np.arange(len(at)) - share * at.astype(np.int64) - part * (100 * len(at) + 1)
+    best = np.maximum.accumulate((begin + 100 - share)[::-1])[::-1]
+    last = np.searchsorted(-best, -begin, "right") - 1
+    reach = np.where(at[last] - at + 1 >= _SIZE, last, -1)
+    first = np.flatnonzero(reach > np.concatenate(([-1], np.maximum.accumulate(reach)[:-1])))
+    return first, reach[first]
 
 
 def common_stretches(own: pa.ListArray, other: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -220,19 +327,10 @@ def common_stretches(own: pa.ListArray, other: pa.ListArray) -> tuple[np.ndarray
     items, row, starts = _numbered_items(own)
     others = np.append(np.sort(_numbered_items(other)[0]), np.iinfo(np.uint64).max)
     at = np.flatnonzero(others[np.searchsorted(others, items)] == items)
-    out, done = [], np.zeros(len(own), dtype=bool)
-    for gap in (GAP, 0):  # a stretch too thin as a whole may still have an unbroken part
-        at = at[~done[row[at]]]
-        if len(at):
-            cuts = np.flatnonzero((np.diff(at) > gap + 1) | (np.diff(row[at]) > 0))
-            begin, end = np.concatenate(([0], cuts + 1)), np.append(cuts, len(at) - 1)
-            length = at[end] - at[begin] + 1
-            share = (end - begin + 1) / length
-            good = (length >= _SIZE) & (share >= SIMILARITY)
-            begin, end = at[begin[good]], at[end[good]]
-            out.append((row[begin], begin - starts[row[begin]], end - starts[row[begin]], share[good]))
-            done[row[begin]] = True
-    return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, dtype=np.int64),) * 3 + (np.zeros(0),)
+    begin, end = dense_stretches(at, row[at])
+    share = (end - begin + 1) / (at[end] - at[begin] + 1)
+    row = row[at[begin]]
+    return row, at[begin] - starts[row], at[end] - starts[row], share
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -249,8 +347,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     links = write_shared(_links(_windows(docs, id_col, text_col)), "passage-links")
     shingles = _shingles(docs, id_col, text_col)
     found = write_shared(_verified(_candidates(links), shingles, id_col), "passages")
-    others = write_shared(_candidates(_other_pairs(links, found)), "passage-pairs")
-    return _merged(found.union(_verified(others, shingles, id_col)), id_col)
+    sharing = write_shared(_sharing(links, found), "passage-sharing")
+    texts = write_shared(shingles.join(sharing.hint("merge"), "doc"), "passage-shingles")
+    others = write_shared(_candidates(_other_pairs(texts, found)), "passage-pairs")
+    return _merged(found.union(_verified(others, texts.drop("later"), id_col)), id_col)
 
 
 def _shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
